@@ -31,6 +31,13 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    import datetime as _dt
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=_dt.timezone.utc)
+        return v.astimezone(_dt.timezone.utc).isoformat()
+    if isinstance(v, _dt.date):
+        return v.isoformat()
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is None:
             v = v.tz_localize("UTC")
@@ -64,7 +71,11 @@ def spark_rows(df, columns=None):
 def assert_matches_sql(df, data_dir: str, sql: str, columns=None):
     columns = columns or df.columns
     got = spark_rows(df, columns)
-    want = rows_of(duck(data_dir).execute(sql).df(), columns)
+    cur = duck(data_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    idx = [names.index(c) for c in columns]
+    want = [tuple(_norm(r[i]) for i in idx) for r in cur.fetchall()]
+    want = sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
