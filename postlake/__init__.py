@@ -11,3 +11,20 @@ The package is a set of plain DataFrame-to-DataFrame functions:
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming", "sinks"]
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's Python helpers to executors inside the task closures.
+
+    Python workers may not have the package installed; pickling its
+    functions by value lets ``mapInPandas``/``applyInPandas`` helpers run
+    anywhere Spark runs Python.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
