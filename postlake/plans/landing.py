@@ -213,3 +213,86 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --------------------------------------------------------------------------
+# SQL statements of the same results, over the landing_files table.
+
+_ELEMENTS_SQL = """
+el AS (
+  SELECT file_id, path, written_at, split_part(path, '/', 1) AS dataset,
+         UNNEST(json_extract(body, '$[*]')) AS elem, UNNEST(range(CAST(json_array_length(body) AS BIGINT))) AS i
+  FROM landing_files WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+obj AS (SELECT * FROM el WHERE json_type(elem) = 'OBJECT'),
+mem AS (
+  SELECT *, CASE json_type(elem, '$."' || replace(field, '"', '\\"') || '"')
+              WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'fraction'
+              ELSE 'integer' END AS kind
+  FROM (SELECT *, UNNEST(json_keys(elem)) AS field FROM obj)
+)
+"""
+
+READ_JSON_BATCHES_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT file_id, dataset AS topic, CAST(i AS INTEGER) AS element_index, json_extract_string(elem, '$.name') AS name FROM el
+"""
+
+QUARANTINE_BAD_LANDING_RECORDS_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT file_id, path, CAST(NULL AS INTEGER) AS element_index, 'invalid_json' AS reason FROM landing_files
+WHERE NOT (json_valid(body) AND json_type(body) = 'ARRAY')
+UNION ALL
+SELECT file_id, path, CAST(i AS INTEGER), 'no_name' FROM el
+WHERE json_type(elem) <> 'OBJECT' OR json_extract_string(elem, '$.name') IS NULL
+"""
+
+DISCOVER_SCHEMA_SQL = f"""
+WITH {_ELEMENTS_SQL},
+k AS (
+  SELECT dataset, field, count(*) AS records,
+         list_sort(list_distinct(list(kind) FILTER (WHERE kind <> 'null'))) AS kinds
+  FROM mem GROUP BY dataset, field
+)
+SELECT dataset, field,
+       CASE WHEN kinds IS NULL OR len(kinds) = 0 THEN 'null'
+            WHEN len(kinds) = 1 THEN CASE kinds[1] WHEN 'object' THEN 'struct' WHEN 'integer' THEN 'bigint'
+                                                   WHEN 'fraction' THEN 'double' ELSE kinds[1] END
+            WHEN kinds = ['fraction', 'integer'] THEN 'double'
+            ELSE 'string' END AS type,
+       records
+FROM k
+"""
+
+SCHEMA_DRIFT_TIMELINE_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT field, min(written_at) AS first_seen, max(written_at) AS last_seen, count(*) AS records,
+       array_to_string(list_sort(list_distinct(list(CASE WHEN kind IN ('integer', 'fraction') THEN 'number' ELSE kind END))), ',') AS kinds
+FROM mem GROUP BY field
+"""
+
+FIELD_FILL_RATES_SQL = f"""
+WITH {_ELEMENTS_SQL},
+t AS (SELECT dataset, count(*) AS records FROM el GROUP BY dataset),
+s AS (SELECT source AS field FROM field_mappings WHERE mapping = 'curated_post'),
+f AS (SELECT dataset, field, count(*) AS filled FROM mem WHERE kind <> 'null' GROUP BY dataset, field)
+SELECT t.dataset AS topic, s.field, t.records, coalesce(f.filled, 0) AS filled, coalesce(f.filled, 0) / t.records AS fill_rate
+FROM t, s LEFT JOIN f ON f.dataset = t.dataset AND f.field = s.field
+"""
+
+LANDING_FILE_AUDIT_SQL = f"""
+WITH {_ELEMENTS_SQL},
+n AS (SELECT file_id, count(*) FILTER (WHERE json_extract_string(elem, '$.name') IS NULL) AS null_names,
+             count(DISTINCT json_extract_string(elem, '$.name')) AS distinct_names FROM el GROUP BY file_id),
+u AS (SELECT file_id, count(DISTINCT field) AS unmapped FROM mem
+      WHERE field NOT IN (SELECT source FROM field_mappings WHERE mapping = 'curated_post') GROUP BY file_id),
+v AS (SELECT file_id, json_valid(body) AND json_type(body) = 'ARRAY' AS valid FROM landing_files)
+SELECT v.file_id, v.valid,
+       CAST(coalesce((SELECT count(*) FROM el WHERE el.file_id = v.file_id), 0) AS INTEGER) AS records,
+       CAST(coalesce(n.null_names, 0) AS INTEGER) AS null_names,
+       CAST(coalesce(n.distinct_names, 0) AS INTEGER) AS distinct_names,
+       CAST(coalesce((SELECT count(*) FROM el WHERE el.file_id = v.file_id), 0) - coalesce(n.null_names, 0) - coalesce(n.distinct_names, 0) AS INTEGER) AS repeated_names,
+       CAST(coalesce(u.unmapped, 0) AS INTEGER) AS unmapped
+FROM v LEFT JOIN n USING (file_id) LEFT JOIN u USING (file_id)
+"""

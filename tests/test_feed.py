@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from postlake.plans import feed
@@ -19,5 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, job, sql):
-    assert_matches_sql(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, name, job, sql, scale):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(job(spark, d), d, sql)
