@@ -34,20 +34,30 @@ def _fs_root(root: str):
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
-def write_named_files(df: DataFrame, root: str, path_col: str = "path", body_col: str = "body") -> DataFrame:
+def write_named_files(
+    df: DataFrame, root: str, path_col: str = "path", body_col: str = "body", mtime_col: str | None = None
+) -> DataFrame:
     """Write each row's ``body`` (text) to ``<root>/<path>``; returns one row per file.
 
-    Lazy: the files are written when the returned DataFrame is evaluated
-    (``.count()`` or a join that consumes it).
+    ``mtime_col`` (a timestamp) stamps local files with their landing time, so
+    a file-stream reader meets them in landing order; object stores record
+    their own upload time instead.  Lazy: the files are written when the
+    returned DataFrame is evaluated (``.count()`` or a join that consumes it).
     """
     root = root.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import os
+
+        import pyarrow.fs as pafs
+
         fs, base = _fs_root(root)
+        local = isinstance(fs, pafs.LocalFileSystem)
         made: set[str] = set()
         for pdf in batches:
             sizes = []
-            for rel, body in zip(pdf["path"], pdf["body"]):
+            stamps = pdf["mtime"] if "mtime" in pdf else [None] * len(pdf)
+            for rel, body, stamp in zip(pdf["path"], pdf["body"], stamps):
                 full = posixpath.join(base, rel)
                 parent = posixpath.dirname(full)
                 if parent not in made:
@@ -56,11 +66,16 @@ def write_named_files(df: DataFrame, root: str, path_col: str = "path", body_col
                 data = (body or "").encode("utf-8")
                 with fs.open_output_stream(full) as out:
                     out.write(data)
+                if local and stamp is not None and not pd.isna(stamp):
+                    t = pd.Timestamp(stamp).timestamp()
+                    os.utime(full, (t, t))
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
 
-    rows = df.select(F.col(path_col).alias("path"), F.col(body_col).alias("body"))
-    return rows.mapInPandas(write, WRITE_RESULT_SCHEMA)
+    cols = [F.col(path_col).alias("path"), F.col(body_col).alias("body")]
+    if mtime_col:
+        cols.append(F.col(mtime_col).alias("mtime"))
+    return df.select(*cols).mapInPandas(write, WRITE_RESULT_SCHEMA)
 
 
 def json_array(objects_json, order) -> "F.Column":
@@ -85,3 +100,13 @@ def _regex_escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def path_text_write(path: str, text: str) -> None:
+    """Write a small text file (a run report) from the driver to the shared store."""
+    import posixpath
+
+    fs, full = _fs_root(path)
+    fs.create_dir(posixpath.dirname(full), recursive=True)
+    with fs.open_output_stream(full) as out:
+        out.write(text.encode("utf-8"))

@@ -30,14 +30,30 @@ def landing_name(file_id: Column, path: Column) -> Column:
 
 
 def land_files(files: DataFrame, root: str) -> int:
-    """Write every ``(file_id, path, body)`` row as a file under ``root``; returns files written."""
-    named = files.select(landing_name(F.col("file_id"), F.col("path")).alias("path"), "body")
-    return write_named_files(named, root).count()
+    """Write every ``(file_id, path, body, written_at)`` row as a file under ``root``.
+
+    Files carry their landing time; returns the number of files written.
+    """
+    named = files.select(landing_name(F.col("file_id"), F.col("path")).alias("path"), "body", "written_at")
+    return write_named_files(named, root, mtime_col="written_at").count()
 
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: ``file_id``, ``topic`` (its folder), ``file_name``, ``body``."""
     raw = spark.read.options(**COLON_SAFE_READ).text(root, wholetext=True, recursiveFileLookup=True)
+    return landed_file_columns(raw, root)
+
+
+def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed files as a stream, oldest first; same columns as :func:`read_landed_files`."""
+    reader = spark.readStream.options(**COLON_SAFE_READ).option("wholetext", True).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return landed_file_columns(reader.format("text").load(f"{root.rstrip('/')}/*"), root)
+
+
+def landed_file_columns(raw: DataFrame, root: str) -> DataFrame:
+    """Derive ``file_id``, ``topic`` and ``file_name`` from where a landed file lies."""
     rel = relative_path(F.col("_metadata.file_path"), root)
     raw = raw.select(rel.alias("rel"), F.col("value").alias("body"))
     return raw.select(
