@@ -11,6 +11,7 @@ from postlake.functions import times
 from postlake.operators import schemas
 from postlake.operators.mapping import load_mapping
 from postlake.sources import catalog, landing
+from postlake.sinks.curated import path_exists as curated_path_exists
 from postlake.sinks.files import write_named_files
 
 CURATED_MAPPING = "curated_post"
@@ -32,7 +33,8 @@ def read_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = _files(spark, data_dir)
     work = new_work_dir(spark, "read_json_batches")
-    landing.land_files(files, f"{work}/landing")
+    if landing.land_files(files, f"{work}/landing") == 0:
+        return spark.createDataFrame([], "file_id bigint, topic string, element_index int, name string")
     read = landing.read_landed_files(spark, f"{work}/landing")
     landing.quarantine(read).write.mode("append").parquet(f"{work}/quarantine")
     recs = landing.records(read)
@@ -194,6 +196,8 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{new_work_dir(spark, 'convert_to_parquet')}/posts"
     out.repartition("topic", "day").write.partitionBy("topic", "day").parquet(path)
+    if not curated_path_exists(path):
+        return spark.createDataFrame([], "topic string, day date, records bigint, names bigint")
     back = spark.read.parquet(path)
     return back.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"), F.countDistinct("name").alias("names"))
 
@@ -208,6 +212,8 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "register_table")
     db = catalog.database(spark, "video", f"{work}/video.db")
     tables = catalog.register_json_folders(spark, files, f"{work}/raw", db, "reddit", None)
+    if not tables:
+        return spark.createDataFrame([], "table_name string, rows bigint")
     counts = [spark.table(t).groupBy().count().select(F.lit(t.split(".")[-1]).alias("table_name"), F.col("count").alias("rows")) for t in tables.values()]
     out = counts[0]
     for c in counts[1:]:

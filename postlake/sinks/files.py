@@ -110,3 +110,22 @@ def path_text_write(path: str, text: str) -> None:
     fs.create_dir(posixpath.dirname(full), recursive=True)
     with fs.open_output_stream(full) as out:
         out.write(text.encode("utf-8"))
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder exists on the shared store."""
+    import pyarrow.fs as pafs
+
+    fs, full = _fs_root(path)
+    return fs.get_file_info(full).type != pafs.FileType.NotFound
+
+
+def read_back(spark, path: str, schema, read):
+    """``read(path)`` when something was written there, else no rows with ``schema``.
+
+    A job whose input held nothing writes no files; reading its output then
+    gives an empty result rather than an error.
+    """
+    if not exists(path):
+        return spark.createDataFrame([], schema)
+    return read(path)
