@@ -26,19 +26,19 @@ def walk(starts: DataFrame, successors: DataFrame, max_depth: int | None = None)
     """
     reached = cut_lineage(starts.select("start", "node", F.lit(0).alias("depth")).dropDuplicates(["start", "node"]))
     jump = cut_lineage(successors.select("node", F.col("next").alias("target")).where(F.col("target").isNotNull()))
-    size = reached.count()
+    size = reached.count() if max_depth is None else None
     step = 1
     while max_depth is None or step <= max_depth:
         ext = reached.join(jump, "node").select("start", F.col("target").alias("node"), (F.col("depth") + step).alias("depth"))
         if max_depth is not None:
             ext = ext.where(F.col("depth") <= max_depth)
-        grown = reached.unionByName(ext).groupBy("start", "node").agg(F.min("depth").alias("depth"))
-        grown = cut_lineage(grown)
-        new_size = grown.count()
-        reached = grown
-        if new_size == size and max_depth is None:
-            break
-        size = new_size
+        reached = cut_lineage(reached.unionByName(ext).groupBy("start", "node").agg(F.min("depth").alias("depth")))
+        if max_depth is None:
+            # No new (start, node) pair: every walk has ended or is going round a cycle.
+            new_size = reached.count()
+            if new_size == size:
+                break
+            size = new_size
         step *= 2
         if max_depth is not None and step > max_depth:
             break

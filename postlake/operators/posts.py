@@ -87,7 +87,7 @@ def drop_fields(df: DataFrame, names: Sequence[str] = ("subreddit", "author")) -
 SUMMARY_COLUMNS = ["id", "name", "num_comments", "vote", "title", "url", "created"]
 
 
-def summarize_posts(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def summarize_posts(df: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The seven-column post summary (after any ``keep`` columns), source types kept."""
     return df.select(
         *keep,

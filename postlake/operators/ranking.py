@@ -37,12 +37,14 @@ def row_numbers(
     order: Sequence[Column],
     out: str = "row_number",
     partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """1-based row number of every row within its group, skew-safe.
 
     ``order`` must be a total order within the group (end it with a unique
-    column).  The numbered rows are checkpointed before the partition counts
-    are taken, so both uses see the same partitioning even after a retry.
+    column).  With ``total`` the group's row count is added as that column.
+    The numbered rows are checkpointed before the partition counts are taken,
+    so both uses see the same partitioning even after a retry.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -58,7 +60,11 @@ def row_numbers(
     stats = tagged.groupBy(*group, "_part").agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = tagged.join(stats.select(*group, "_part", "_start", "_offset"), [*group, "_part"])
+    extra = []
+    if total:
+        stats = stats.withColumn(total, F.sum("_n").over(Window.partitionBy(*group)))
+        extra = [total]
+    numbered = tagged.join(stats.select(*group, "_part", "_start", "_offset", *extra), [*group, "_part"])
     return numbered.withColumn(out, F.col("_local") - F.col("_start") + F.col("_offset") + 1).drop(
         "_mid", "_part", "_local", "_start", "_offset"
     )

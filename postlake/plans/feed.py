@@ -6,7 +6,7 @@ from ``data_dir`` and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.config import read_table, use_utc
@@ -58,15 +58,13 @@ def fresh_posts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = ranking.top_n(
         candidates, ["subreddit"], [F.col("created_utc").desc(), F.col("name").desc()], NEWEST_LIMIT
     )
-    fresh = keys.exclude_existing(newest.select("name", "subreddit"), stored)
+    fresh = keys.exclude_existing(newest.select("name"), stored)
     firsts = posts.first_observation(
-        obs.join(fresh.select("name"), "name", "left_semi"),
+        obs.join(fresh, "name", "left_semi"),
         polls,
-        ["id", "num_comments", "score", "title", "url", "created_utc"],
-    )
-    return fresh.join(posts.summarize_posts(firsts), "name").select(
-        F.col("subreddit").alias("topic"), *posts.SUMMARY_COLUMNS
+        ["subreddit", "id", "num_comments", "score", "title", "url", "created_utc"],
     )
+    return posts.summarize_posts(firsts, keep=[F.col("subreddit").alias("topic")])
 
 
 # --------------------------------------------------------------------------
@@ -263,15 +261,13 @@ def top_posts_paged(spark: SparkSession, data_dir: str, page_size: int = PAGE_SI
     """
     obs, polls = _tables(spark, data_dir, "observations", "polls")
     latest = posts.latest_state(obs, polls, ["subreddit", "score"]).select("name", "subreddit", "score")
-    numbered = ranking.row_numbers(latest, ["subreddit"], [F.col("score").desc(), F.col("name").asc()], "rn")
+    numbered = ranking.row_numbers(
+        latest, ["subreddit"], [F.col("score").desc(), F.col("name").asc()], "rn", total="_total"
+    )
     paged = ranking.pages(numbered, "rn", page_size)
-    totals = numbered.groupBy("subreddit").agg(F.max("rn").alias("_total"))
-    last_rows = paged.where(
-        (F.col("page_row") == page_size - 1)
-    ).select("subreddit", "page", F.col("name").alias("_cursor"), F.col("rn").alias("_last_rn"))
-    out = paged.join(totals, "subreddit").join(last_rows, ["subreddit", "page"], "left")
-    cursor = F.when(F.col("_last_rn") < F.col("_total"), F.col("_cursor"))
-    return out.select(
+    last_of_page = F.max_by("name", "rn").over(Window.partitionBy("subreddit", "page"))
+    cursor = F.when((F.col("page") + 1) * page_size < F.col("_total"), last_of_page)
+    return paged.select(
         F.col("subreddit").alias("topic"), "name", "score", "page", "page_row", cursor.alias("cursor")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.config import new_work_dir, read_table, use_utc
+from postlake.config import cut_lineage, new_work_dir, read_table, use_utc
 from postlake.functions import times
 from postlake.operators import schemas
 from postlake.operators.mapping import load_mapping
@@ -101,10 +101,22 @@ def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     listed as deprecated in the table properties) and the tables refreshed.
     """
     files = _files(spark, data_dir)
-    early = files.where(F.col("written_at") < F.lit(REDISCOVERY_CUTOFF).cast("timestamp"))
-    before = schemas.discover(_members(early, "dataset"), ["dataset"])
-    after = schemas.discover(_members(files, "dataset"), ["dataset"])
-    changes = schemas.schema_changes(before, after, ["dataset"])
+    is_early = F.col("written_at") < F.lit(REDISCOVERY_CUTOFF).cast("timestamp")
+    early = files.where(is_early)
+    # One parse of every record serves both discoveries.
+    seen = _members(files, "dataset", "written_at")
+    per_file = seen.groupBy("dataset", "field", "written_at").agg(
+        F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("n")
+    )
+    per_file = cut_lineage(per_file)
+
+    def discovered(rows: DataFrame) -> DataFrame:
+        g = rows.groupBy("dataset", "field").agg(F.flatten(F.collect_list("kinds")).alias("_k"), F.sum("n").alias("records"))
+        return g.select("dataset", "field", schemas.merged_type(F.col("_k")).alias("type"), "records")
+
+    before = discovered(per_file.where(is_early))
+    after = discovered(per_file)
+    changes = cut_lineage(schemas.schema_changes(before, after, ["dataset"]))
 
     work = new_work_dir(spark, "evolve_table")
     db = catalog.database(spark, "video", f"{work}/video.db")

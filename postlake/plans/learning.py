@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.config import read_table, use_utc
+from postlake.config import cut_lineage, read_table, use_utc
 from postlake.functions import times
 from postlake.operators import posts
 from postlake.operators.similarity import TOKEN_SPLIT
@@ -85,13 +85,13 @@ def comment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("over_18").cast("double").alias("over_18"),
         "subreddit",
     ).na.drop(subset=["label", "first_comments", "first_score", "age_hours"])
-    data = data.withColumn("growth", F.col("label") - F.col("first_comments")).withColumn("test", held_out())
+    data = cut_lineage(data.withColumn("growth", F.col("label") - F.col("first_comments")).withColumn("test", held_out()))
     train, test = data.where(~F.col("test")), data.where(F.col("test"))
     features = ["first_comments", "first_score", "upvote_ratio", "age_hours", "is_self", "over_18", "topic_ix"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="subreddit", outputCol="topic_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-        GBTRegressor(labelCol="growth", predictionCol="growth_pred", maxIter=40, maxDepth=4, maxBins=64, seed=SPLIT_SEED),
+        GBTRegressor(labelCol="growth", predictionCol="growth_pred", maxIter=20, maxDepth=4, maxBins=64, seed=SPLIT_SEED),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test).withColumn(
