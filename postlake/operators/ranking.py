@@ -7,10 +7,11 @@ Two strategies, chosen by what the caller needs:
   rows per group and a hot group costs no more than a cold one.
 * :func:`row_numbers` numbers *every* row of each group.  A window partitioned
   by the group would put a hot group (a topic with a third of all posts) into
-  one task, so instead the rows are range-partitioned on (group, order) —
-  which splits a hot group across many tasks — numbered inside each
-  partition, and shifted by the counts of the preceding partitions.  The
-  per-partition counts table has at most partitions x groups rows.
+  one task.  Groups above a row threshold are therefore range-partitioned on
+  (group, order) — which splits them across many tasks — numbered inside
+  each partition, and shifted by the counts of the preceding partitions (a
+  table of at most partitions x groups rows).  Groups below the threshold
+  keep the plain window, whose per-group sort fits in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from postlake.config import cut_lineage
 
-_LOCAL_BITS = 33  # monotonically_increasing_id = partition id << 33 | row index
+# monotonically_increasing_id() is (partition index << 33) + row index in the partition.
+_LOCAL_BITS = 33
 
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -31,6 +33,21 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+# Groups with more rows than this are numbered through range partitioning;
+# smaller groups are numbered by a window, whose sort fits in one task.
+HOT_GROUP_ROWS = 4_000_000
+
+
+def hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> list:
+    """Group keys with more than ``hot_rows`` rows.
+
+    At most ``rows / hot_rows`` keys can qualify, so the list is bounded by
+    the data size over the threshold.
+    """
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return [tuple(r[g] for g in group) for r in counts.where(F.col("_n") > hot_rows).select(*group).collect()]
+
+
 def row_numbers(
     df: DataFrame,
     group: Sequence[str],
@@ -38,21 +55,58 @@ def row_numbers(
     out: str = "row_number",
     partitions: int | None = None,
     total: str | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """1-based row number of every row within its group, skew-safe.
 
     ``order`` must be a total order within the group (end it with a unique
     column).  With ``total`` the group's row count is added as that column.
-    The numbered rows are checkpointed before the partition counts are taken,
-    so both uses see the same partitioning even after a retry.
+    Groups above ``hot_rows`` rows are numbered by :func:`ranged_row_numbers`;
+    the rest by a window partitioned by the group.
+    """
+    # The input is read twice (group sizes, then numbering): materialise it once.
+    df = cut_lineage(df)
+    hot = hot_groups(df, group, hot_rows)
+    if not hot:
+        return _window_row_numbers(df, group, order, out, total)
+    keys = df.sparkSession.createDataFrame(hot, df.select(*group).schema)
+    cold = df.join(F.broadcast(keys), list(group), "left_anti")
+    warm = df.join(F.broadcast(keys), list(group), "left_semi")
+    return _window_row_numbers(cold, group, order, out, total).unionByName(
+        ranged_row_numbers(warm, group, order, out, partitions, total)
+    )
+
+
+def _window_row_numbers(df: DataFrame, group, order, out: str, total: str | None) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
+    df = df.withColumn(out, F.row_number().over(w))
+    if total:
+        df = df.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    return df
+
+
+def ranged_row_numbers(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    out: str = "row_number",
+    partitions: int | None = None,
+    total: str | None = None,
+) -> DataFrame:
+    """Row numbers for groups too large for one task.
+
+    The rows are range-partitioned on (group, order), which splits a hot
+    group across many tasks, numbered inside each partition, and shifted by
+    the counts of the preceding partitions of the same group.  The numbered
+    rows are checkpointed before the partition counts are taken, so both uses
+    see the same partitioning even after a retry.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in group]
     ranged = df.repartitionByRange(partitions, *group_cols, *order).sortWithinPartitions(*group_cols, *order)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

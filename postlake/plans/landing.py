@@ -207,7 +207,9 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dataset").alias("topic"), times.utc_date(F.col("written_at")).alias("day"), *cols
     )
     path = f"{new_work_dir(spark, 'convert_to_parquet')}/posts"
-    out.repartition("topic", "day").write.partitionBy("topic", "day").parquet(path)
+    # Rebalance: adaptive execution splits a hot (topic, day) over several
+    # writers and merges small ones, so neither skew nor tiny files pile up.
+    out.hint("rebalance", "topic", "day").write.partitionBy("topic", "day").parquet(path)
     if not curated_path_exists(path):
         return spark.createDataFrame([], "topic string, day date, records bigint, names bigint")
     back = spark.read.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.config import read_table, use_utc
 from postlake.functions import times
-from postlake.operators import posts, ranking
+from postlake.operators import posts, ranking, sessions
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -371,19 +371,14 @@ SESSION_GAP_SECONDS = 1800
 def author_posting_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each author's posts grouped into sessions split by gaps over ``gap_seconds``.
 
-    Uses Spark's session windows: sessions are merged inside each input
-    partition first, so a prolific author ships partial sessions, not posts.
+    Skew-safe: a prolific author's posts are spread over many tasks (see
+    :mod:`postlake.operators.sessions`).
     """
     (obs,) = _tables(spark, data_dir, "observations")
     p = posts.distinct_posts(obs.where(F.col("author_fullname").isNotNull() & F.col("created_utc").isNotNull()),
                              "author_fullname", "created_utc")
-    p = p.withColumn("_ts", F.timestamp_micros(F.round(F.col("created_utc") * 1_000_000).cast("long")))
-    s = p.groupBy("author_fullname", F.session_window("_ts", f"{gap_seconds} seconds")).agg(
-        F.min("created_utc").alias("session_start"),
-        F.max("created_utc").alias("session_end"),
-        F.count(F.lit(1)).alias("posts"),
-    )
-    return s.select("author_fullname", "session_start", "session_end", "posts")
+    s = sessions.sessions(p, "author_fullname", "created_utc", "name", float(gap_seconds))
+    return s.select("author_fullname", "session_start", "session_end", F.col("events").alias("posts"))
 
 
 # --------------------------------------------------------------------------
