@@ -208,3 +208,19 @@ def test_item_stages_match_direct(spark, scale):
             if t:
                 want.add((r.page_id, i, t, a, len(t)))
     assert set(spark_rows(pages.apply_item_stages(spark, d))) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_ingest_replayed_batch_is_harmless(spark, scale):
+    d = scale_dir(scale)
+    polls, obs, stored, topics = _tables(spark, d, "polls", "observations", "stored_posts", "topics")
+    work = new_work_dir(spark, "test_ingest_replay")
+    early = obs.where("poll_id % 2 = 0")
+    late = obs.where("poll_id % 2 = 1")
+    ingest.ingest_polls(spark, polls, early, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000000").count()
+    once = spark_rows(ingest.ingest_polls(spark, polls, late, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000001"))
+    # the second micro-batch is replayed after a failure before its commit was recorded
+    again = spark_rows(ingest.ingest_polls(spark, polls, late, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000001"))
+    assert once == again
+    names = [r[2] for r in again]
+    assert len(names) == len(set(names))
