@@ -215,8 +215,8 @@ def test_ingest_replayed_batch_is_harmless(spark, scale):
     d = scale_dir(scale)
     polls, obs, stored, topics = _tables(spark, d, "polls", "observations", "stored_posts", "topics")
     work = new_work_dir(spark, "test_ingest_replay")
-    early = obs.where("poll_id % 2 = 0")
-    late = obs.where("poll_id % 2 = 1")
+    early = obs.where("received_at < timestamp'2026-02-15 00:00:00'")
+    late = obs.where("received_at >= timestamp'2026-02-15 00:00:00'")
     ingest.ingest_polls(spark, polls, early, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000000").count()
     once = spark_rows(ingest.ingest_polls(spark, polls, late, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000001"))
     # the second micro-batch is replayed after a failure before its commit was recorded
