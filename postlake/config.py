@@ -27,10 +27,17 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or postlake.work.dir) "
-            "to a location every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or postlake.work.dir) "
+                "to a location every executor can reach"
+            )
+        # Local mode: driver and executors share this machine, so a fresh
+        # folder of its own is shared by construction.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="postlake-")
+        spark.conf.set(WORK_DIR_CONF, root)
     return root.rstrip("/")
 
 
