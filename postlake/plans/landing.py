@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlake.config import cut_lineage, new_work_dir, read_table, use_utc
 from postlake.functions import times
 from postlake.operators import schemas
 from postlake.operators.mapping import load_mapping
 from postlake.sources import catalog, landing
-from postlake.sinks.curated import path_exists as curated_path_exists
-from postlake.sinks.files import write_named_files
+from postlake.sinks.files import exists
 
 CURATED_MAPPING = "curated_post"
 # Landing files written before this instant form the first discovery.
@@ -41,9 +39,6 @@ def read_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("file_id", "topic", "element_index", "name")
 
 
-QUARANTINE_SQL_NOTE = "invalid_json: body not a JSON array; no_name: element not an object or without a name"
-
-
 def quarantine_bad_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files and records curation must set aside: ``invalid_json`` or ``no_name``."""
     files = _files(spark, data_dir)
@@ -210,7 +205,7 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rebalance: adaptive execution splits a hot (topic, day) over several
     # writers and merges small ones, so neither skew nor tiny files pile up.
     out.hint("rebalance", "topic", "day").write.partitionBy("topic", "day").parquet(path)
-    if not curated_path_exists(path):
+    if not exists(path):
         return spark.createDataFrame([], "topic string, day date, records bigint, names bigint")
     back = spark.read.parquet(path)
     return back.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"), F.countDistinct("name").alias("names"))

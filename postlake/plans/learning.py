@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.config import cut_lineage, read_table, use_utc
-from postlake.functions import times
 from postlake.operators import posts
 from postlake.operators.similarity import TOKEN_SPLIT
 

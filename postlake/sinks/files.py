@@ -26,7 +26,8 @@ COLON_SAFE_READ = {
 }
 
 
-def _fs_root(root: str):
+def filesystem(root: str):
+    """``(pyarrow file system, path)`` for a folder URI or plain path."""
     import pyarrow.fs as pafs
 
     if root.startswith("file:"):
@@ -51,7 +52,7 @@ def write_named_files(
 
         import pyarrow.fs as pafs
 
-        fs, base = _fs_root(root)
+        fs, base = filesystem(root)
         local = isinstance(fs, pafs.LocalFileSystem)
         made: set[str] = set()
         for pdf in batches:
@@ -106,7 +107,7 @@ def path_text_write(path: str, text: str) -> None:
     """Write a small text file (a run report) from the driver to the shared store."""
     import posixpath
 
-    fs, full = _fs_root(path)
+    fs, full = filesystem(path)
     fs.create_dir(posixpath.dirname(full), recursive=True)
     with fs.open_output_stream(full) as out:
         out.write(text.encode("utf-8"))
@@ -116,7 +117,7 @@ def exists(path: str) -> bool:
     """Whether a file or folder exists on the shared store."""
     import pyarrow.fs as pafs
 
-    fs, full = _fs_root(path)
+    fs, full = filesystem(path)
     return fs.get_file_info(full).type != pafs.FileType.NotFound
 
 
