@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.config import read_table, use_utc
@@ -498,3 +498,64 @@ def validate_curated_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table's checks, each flagged passed or failed."""
     (stored,) = _tables(spark, data_dir, "stored_posts")
     return curated_checks(stored)
+
+
+# --------------------------------------------------------------------------
+# Freshness of the feed and topic growth.
+
+LATENCY_ACCURACY = 10_000
+
+INGEST_LATENCY_EXACT_SQL = """
+WITH f AS (
+  SELECT o.name, any_value(o.subreddit) AS topic, min(epoch_us(p.polled_at)) / 1e6 - any_value(o.created_utc) AS lag_s
+  FROM observations o JOIN polls p USING (poll_id) WHERE o.name IS NOT NULL GROUP BY o.name
+)
+SELECT topic, count(*) AS posts, quantile_disc(lag_s / 60.0, 0.5) AS median_minutes,
+       quantile_disc(lag_s / 60.0, 0.9) AS p90_minutes, max(lag_s) / 60.0 AS max_minutes
+FROM f GROUP BY topic
+"""
+
+
+def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: how long after creation posts were first seen by a poll (minutes).
+
+    A post's latency is its first ``polled_at`` minus ``created_utc``; the
+    median and 90th percentile come from a mergeable quantile summary, the
+    maximum is exact.  It shows whether the poll interval keeps up with the
+    topic's posting rate.
+    """
+    obs, polls = _tables(spark, data_dir, "observations", "polls")
+    first = posts.first_observation(obs, polls, ["subreddit", "created_utc"])
+    minutes = (F.unix_micros("polled_at") / 1_000_000 - F.col("created_utc")) / 60.0
+    g = first.withColumn("_m", minutes).groupBy(F.col("subreddit").alias("topic")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.percentile_approx("_m", [0.5, 0.9], LATENCY_ACCURACY).alias("_q"),
+        F.max("_m").alias("max_minutes"),
+    )
+    return g.select("topic", "posts", F.col("_q")[0].alias("median_minutes"), F.col("_q")[1].alias("p90_minutes"), "max_minutes")
+
+
+TOPIC_SUBSCRIBER_TREND_SQL = """
+WITH d AS (
+  SELECT subreddit AS topic, CAST(p.polled_at AT TIME ZONE 'UTC' AS DATE) AS day, max(o.subreddit_subscribers) AS subscribers
+  FROM observations o JOIN polls p USING (poll_id) GROUP BY 1, 2
+)
+SELECT topic, day, subscribers,
+       subscribers - lag(subscribers) OVER (PARTITION BY topic ORDER BY day) AS change
+FROM d
+"""
+
+
+def topic_subscriber_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC poll day: subscribers seen (the day's maximum) and the change since the previous polled day.
+
+    The daily aggregate is partial-aggregated before its shuffle; the window
+    then runs over one row per topic and day.
+    """
+    obs, polls = _tables(spark, data_dir, "observations", "polls")
+    rows = posts.with_poll_time(obs.select("poll_id", "subreddit", "subreddit_subscribers"), polls)
+    daily = rows.groupBy(F.col("subreddit").alias("topic"), times.utc_date(F.col("polled_at")).alias("day")).agg(
+        F.max("subreddit_subscribers").alias("subscribers")
+    )
+    prev = F.lag("subscribers").over(Window.partitionBy("topic").orderBy("day"))
+    return daily.withColumn("change", F.col("subscribers") - prev)

@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -30,3 +31,33 @@ CASES = [
 def test_matches_sql(spark, name, job, sql, scale):
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(job(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_subscriber_trend(spark, scale):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(reports.topic_subscriber_trend(spark, d), d, reports.TOPIC_SUBSCRIBER_TREND_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_latency_within_rank_error(spark, scale):
+    from tests.oracle import duck
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {r[0]: r for r in duck(d).execute(reports.INGEST_LATENCY_EXACT_SQL).fetchall()}
+    lags = {}
+    for topic, lag in duck(d).execute(
+        "SELECT any_value(o.subreddit), (min(epoch_us(p.polled_at)) / 1e6 - any_value(o.created_utc)) / 60.0 "
+        "FROM observations o JOIN polls p USING (poll_id) WHERE o.name IS NOT NULL GROUP BY o.name"
+    ).fetchall():
+        lags.setdefault(topic, []).append(lag)
+    for r in reports.ingest_latency(spark, d).collect():
+        e = exact[r.topic]
+        assert r.posts == e[1]
+        assert abs(r.max_minutes - e[4]) < 1e-6
+        values = sorted(lags[r.topic])
+        n = len(values)
+        for q, v in ((0.5, r.median_minutes), (0.9, r.p90_minutes)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
