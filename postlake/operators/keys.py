@@ -35,8 +35,13 @@ def existing_keys(target: DataFrame, candidates: DataFrame, key: str = "name", b
 
 
 def exclude_existing(candidates: DataFrame, target: DataFrame, key: str = "name") -> DataFrame:
-    """Candidate rows whose key is not in the target; null keys are kept."""
-    return candidates.join(stored_keys(target, key).distinct(), key, "left_anti")
+    """Candidate rows whose key is not in the target; null keys are kept.
+
+    Rows with a null key cannot match, so they bypass the join instead of
+    all hashing to one shuffle partition.
+    """
+    keyed = candidates.where(F.col(key).isNotNull()).join(stored_keys(target, key).distinct(), key, "left_anti")
+    return keyed.unionByName(candidates.where(F.col(key).isNull()))
 
 
 def filter_keys(df: DataFrame, key: str, values: Sequence[str] | DataFrame) -> DataFrame:
