@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +62,10 @@ def comment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a post's comment count at its last observation from its first; held-out errors.
 
     Features of the first observation: comments, score, upvote ratio, age in
-    hours at that poll, self/over-18 flags and topic.  A gradient-boosted tree
-    regressor learns the growth in comments (never below zero) and is compared
-    with the naive forecast "comments stay as first seen".
+    hours at that poll, self/over-18 flags and topic.  A random forest learns
+    the growth in comments (never below zero; trees grow level by level, one
+    pass over the data per level) and is compared with the naive forecast
+    "comments stay as first seen".
     """
     use_utc(spark)
     obs = read_table(spark, data_dir, "observations")
@@ -90,7 +91,9 @@ def comment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="subreddit", outputCol="topic_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-        GBTRegressor(labelCol="growth", predictionCol="growth_pred", maxIter=20, maxDepth=4, maxBins=64, seed=SPLIT_SEED),
+        RandomForestRegressor(
+            labelCol="growth", predictionCol="growth_pred", numTrees=40, maxDepth=6, maxBins=64, seed=SPLIT_SEED
+        ),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test).withColumn(
@@ -100,7 +103,7 @@ def comment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     mae = RegressionEvaluator(labelCol="label", metricName="mae")
     naive = scored.withColumn("prediction", F.col("first_comments"))
     row = [(
-        "gbt_regressor",
+        "random_forest_regressor",
         train.count(),
         test.count(),
         rmse.evaluate(scored),
