@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.config import cut_lineage
+
 TOKEN_SPLIT = r"(?U)[\W_]+"
 
 
 def title_tokens(title: Column) -> Column:
     """Distinct lower-cased tokens, split on white space and punctuation."""
-    return F.array_distinct(F.filter(F.split(F.lower(title), TOKEN_SPLIT), lambda t: t != ""))
+    return F.array_distinct(F.array_remove(F.split(F.lower(title), TOKEN_SPLIT), ""))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -37,19 +39,17 @@ def near_duplicates(
 ) -> DataFrame:
     """Pairs ``(group, key_a < key_b, similarity)`` with Jaccard at least ``threshold``."""
     docs = docs.where(F.size(tokens) >= min_tokens).withColumn("_set", F.array_sort(F.col(tokens)))
-    docs = docs.withColumn("_sid", F.xxhash64(F.col(group), F.array_join("_set", "\u0001")))
+    docs = cut_lineage(docs.withColumn("_sid", F.xxhash64(F.col(group), F.array_join("_set", "\u0001"))))
     sets = docs.select(group, "_sid", "_set").dropDuplicates([group, "_sid"])
     n = bands * rows
-    sig = F.transform(
+    sig = sets.select(group, "_sid", F.transform(
         F.sequence(F.lit(0), F.lit(n - 1)),
         lambda i: F.array_min(F.transform(F.col("_set"), lambda t: F.xxhash64(i, t))),
+    ).alias("_sig"))
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(F.col("_sig"), b * rows + 1, rows))
     )
-    sets = sets.withColumn("_sig", sig)
-    banded = sets.select(
-        group, "_sid", F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(F.col("_sig"), b * rows + 1, rows))
-        )).alias("_band", "_bucket"),
-    )
+    banded = cut_lineage(sig.select(group, "_sid", F.posexplode(band_keys).alias("_band", "_bucket")))
     a = banded.select(group, "_band", "_bucket", F.col("_sid").alias("_a"))
     b = banded.select(group, "_band", "_bucket", F.col("_sid").alias("_b"))
     cand = a.join(b, [group, "_band", "_bucket"]).where(F.col("_a") < F.col("_b")).select(group, "_a", "_b").distinct()
