@@ -24,9 +24,15 @@ from pyspark.sql import functions as F
 KEY = "name"
 
 
-def once(obs: DataFrame, key: str = "obs_id") -> DataFrame:
-    """Each observation once; redelivered rows are identical copies."""
-    return obs.dropDuplicates([key])
+def once(obs: DataFrame, *cols: str) -> DataFrame:
+    """Each observation once (``obs_id`` plus ``cols``, or every column).
+
+    Redelivered rows are identical copies of the original, so a plain
+    ``distinct`` over the needed columns removes them: a hash aggregate that
+    reads only those columns, rather than a sort-based first-row-per-id.
+    """
+    rows = obs.select("obs_id", *[c for c in cols if c != "obs_id"]) if cols else obs
+    return rows.distinct()
 
 
 def with_poll_time(obs: DataFrame, polls: DataFrame, *extra: str) -> DataFrame:

@@ -78,7 +78,8 @@ SELECT DISTINCT obs_id, id, name, num_comments, score AS vote, title, url, creat
 def summarize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-column post summary per observation, source types kept."""
     (obs,) = _tables(spark, data_dir, "observations")
-    return posts.summarize_posts(posts.once(obs), keep=["obs_id"])
+    rows = posts.once(obs, "id", "name", "num_comments", "score", "title", "url", "created_utc")
+    return posts.summarize_posts(rows, keep=["obs_id"])
 
 
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def select_topic(spark: SparkSession, data_dir: str, topic: str = "movies") -> D
     """The observations of polls that asked for one topic."""
     polls, obs = _tables(spark, data_dir, "polls", "observations")
     chosen = posts.select_topic(polls, topic).select("poll_id")
-    return posts.once(obs.join(chosen, "poll_id", "left_semi")).select("obs_id", "poll_id", "name")
+    return posts.once(obs.join(chosen, "poll_id", "left_semi"), "poll_id", "name")
 
 
 FILTER_KEYS_SQL = """
@@ -124,7 +125,7 @@ def filter_keys(spark: SparkSession, data_dir: str, topic: str = "movies") -> Da
     """Observations whose name is in the list of stored names of one topic."""
     obs, stored = _tables(spark, data_dir, "observations", "stored_posts")
     listed = stored.where(F.col("subreddit") == topic).select("name")
-    return posts.once(keys.filter_keys_from(obs, "name", listed)).select("obs_id", "name")
+    return posts.once(keys.filter_keys_from(obs, "name", listed), "name")
 
 
 # --------------------------------------------------------------------------
@@ -154,7 +155,7 @@ WHERE NOT EXISTS (SELECT 1 FROM stored_posts s WHERE s.name = o.name)
 def exclude_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation rows (each obs_id once) whose name is not stored yet."""
     obs, stored = _tables(spark, data_dir, "observations", "stored_posts")
-    rows = posts.once(obs).select("obs_id", "poll_id", "name", "score")
+    rows = posts.once(obs, "poll_id", "name", "score")
     return keys.exclude_existing(rows, stored, "name").select("obs_id", "poll_id", "name", "score")
 
 

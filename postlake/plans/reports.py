@@ -148,7 +148,7 @@ FROM o JOIN polls p USING (poll_id) GROUP BY 1, 2
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC poll day: rows, rows over an hour late, and the worst delay."""
     obs, polls = _tables(spark, data_dir, "observations", "polls")
-    rows = posts.with_poll_time(posts.once(obs), polls)
+    rows = posts.with_poll_time(posts.once(obs, "poll_id", "subreddit", "received_at"), polls)
     delay = times.seconds_between(F.col("received_at"), F.col("polled_at"))
     return rows.groupBy(F.col("subreddit").alias("topic"), times.utc_date(F.col("polled_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -171,7 +171,7 @@ FROM j LEFT JOIN f USING (name) GROUP BY topic, hour
 def hourly_topic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC polling hour: rows, distinct posts, and posts first seen that hour."""
     obs, polls, topics = _tables(spark, data_dir, "observations", "polls", "topics")
-    rows = posts.once(obs).select("obs_id", "poll_id", "name")
+    rows = posts.once(obs, "poll_id", "name")
     rows = rows.join(posts.resolve_topics(polls, topics, "topic_norm").select("poll_id", "polled_at", "topic_norm"), "poll_id")
     rows = rows.withColumn("hour", times.utc_hour(F.col("polled_at")))
     first = rows.where(F.col("name").isNotNull()).groupBy("name").agg(times.utc_hour(F.min("polled_at")).alias("first_hour"))
