@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.config import new_work_dir, read_table, use_utc
+from postlake.config import cut_lineage, new_work_dir, read_table, use_utc
 from postlake.functions.urls import url_host
 from postlake.operators import chains
 from postlake.operators.stages import append_batches as union_batches
@@ -96,6 +96,8 @@ def listing_graph(pages: DataFrame, allowed_host: str = ALLOWED_HOST):
     nodes = latest.withColumn("is_usable", (F.col("status") == 200) & F.col("valid")).withColumn(
         "next_url", F.when(F.col("is_usable"), listings.next_cursor_url())
     )
+    # Seeds, links, and later the reports all read the parsed pages: parse once.
+    nodes = cut_lineage(nodes.drop("body"))
     seeds = nodes.where(listings.is_seed("url")).select(F.col("url").alias("start"), F.col("url").alias("node"))
     targets = nodes.where("is_usable").select(F.col("url").alias("next"))
     successors = (
@@ -194,7 +196,7 @@ def crawl_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     html = _html_pages(spark, data_dir)
     latest = listings.latest_pages(html.withColumnRenamed("html", "body")).withColumnRenamed("body", "html")
-    ok = latest.where(F.col("status") == 200)
+    ok = cut_lineage(latest.where(F.col("status") == 200))
     links = quote_pages.next_link_urls(ok).join(ok.select("page_id", "url"), "page_id")
     successors = links.select(F.col("url").alias("node"), F.col("next_url").alias("next")).join(
         ok.select(F.col("url").alias("next")), "next", "left_semi"

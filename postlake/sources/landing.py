@@ -65,7 +65,13 @@ def landed_file_columns(raw: DataFrame, root: str) -> DataFrame:
 
 
 def with_elements(files: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``elements`` (raw element texts, null if the body is not a JSON array) and ``valid``."""
+    """Adds ``elements`` (raw element texts, null if the body is not a JSON array) and ``valid``.
+
+    Input that already has ``elements`` is returned as it is, so a parsed
+    (and checkpointed) table can feed several steps without parsing again.
+    """
+    if "elements" in files.columns:
+        return files
     elements = F.from_json(F.col(body), "array<string>")
     return files.withColumn("elements", elements).withColumn("valid", F.col("elements").isNotNull())
 
@@ -77,7 +83,8 @@ def records(files: DataFrame, body: str = "body") -> DataFrame:
     ``rec`` (VARIANT; null unless the element is an object) and ``name``.
     """
     parsed = with_elements(files, body).where(F.col("valid"))
-    rows = parsed.select(*[c for c in files.columns if c != body], F.posexplode("elements").alias("element_index", "rec_text"))
+    keep = [c for c in files.columns if c not in (body, "elements", "valid")]
+    rows = parsed.select(*keep, F.posexplode("elements").alias("element_index", "rec_text"))
     is_object = F.ltrim(F.col("rec_text")).startswith("{")
     rec = F.when(is_object, F.try_parse_json(F.col("rec_text")))
     return rows.withColumn("element_index", F.col("element_index").cast("int")).withColumn("rec", rec).withColumn(
