@@ -157,10 +157,9 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: parses or not, records, nameless and repeated names, unmapped fields."""
     files = _files(spark, data_dir)
     sources = _mapped_sources(spark, data_dir)
-    parsed = landing.with_elements(files.select("file_id", "body")).select(
-        "file_id", "valid", F.coalesce(F.size("elements"), F.lit(0)).alias("records")
-    )
-    recs = landing.records(files.select("file_id", "body"))
+    elements = cut_lineage(landing.with_elements(files.select("file_id", "body")).drop("body"))
+    parsed = elements.select("file_id", "valid", F.coalesce(F.size("elements"), F.lit(0)).alias("records"))
+    recs = landing.records(elements)
     names = recs.groupBy("file_id").agg(
         F.count_if(F.col("name").isNull()).alias("null_names"), F.countDistinct("name").alias("distinct_names")
     )
@@ -188,6 +187,7 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = _files(spark, data_dir)
     recs = landing.records(files.select("file_id", "body", "dataset", "written_at")).where(F.col("name").isNotNull())
+    recs = cut_lineage(recs)
     merged = schemas.discover(landing.members(recs), [])
     fields = {r.field: r.type for r in merged.collect()}
     spark_types = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string", "null": "string"}
