@@ -69,14 +69,28 @@ def row_numbers(
     hot = hot_groups(df, group, hot_rows)
     if not hot:
         return _window_row_numbers(df, group, order, out, total)
-    keys = df.sparkSession.createDataFrame(hot, df.select(*group).schema)
-    cold = df.join(F.broadcast(keys), list(group), "left_anti")
-    warm = df.join(F.broadcast(keys), list(group), "left_semi")
+    cold, warm = split_hot(df, group, hot)
     return _window_row_numbers(cold, group, order, out, total).unionByName(
         ranged_row_numbers(warm, group, order, out, partitions, total)
     )
 
 
+def split_hot(df: DataFrame, group: Sequence[str], hot: list) -> tuple[DataFrame, DataFrame]:
+    """``(rows of ordinary groups, rows of hot groups)``; a null key is a key like any other.
+
+    The hot keys are few (see :func:`hot_groups`), so they are broadcast.
+    """
+    keys = df.sparkSession.createDataFrame(hot, df.select(*group).schema)
+    keys = keys.select(*[F.col(g).alias(f"_hot_{g}") for g in group])
+    cond = None
+    for g in group:
+        c = F.col(g).eqNullSafe(F.col(f"_hot_{g}"))
+        cond = c if cond is None else cond & c
+    cold = df.join(F.broadcast(keys), cond, "left_anti")
+    warm = df.join(F.broadcast(keys), cond, "left_semi")
+    return cold, warm
+
+
 def _window_row_numbers(df: DataFrame, group, order, out: str, total: str | None) -> DataFrame:
     w = Window.partitionBy(*group).orderBy(*order)
     df = df.withColumn(out, F.row_number().over(w))
@@ -118,7 +132,12 @@ def ranged_row_numbers(
     if total:
         stats = stats.withColumn(total, F.sum("_n").over(Window.partitionBy(*group)))
         extra = [total]
-    numbered = tagged.join(stats.select(*group, "_part", "_start", "_offset", *extra), [*group, "_part"])
+    stats = stats.select(*[F.col(g).alias(f"_s_{g}") for g in group], F.col("_part").alias("_s_part"),
+                         "_start", "_offset", *extra)
+    cond = F.col("_part") == F.col("_s_part")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{g}"))
+    numbered = tagged.join(stats, cond).drop(*[f"_s_{g}" for g in group], "_s_part")
     return numbered.withColumn(out, F.col("_local") - F.col("_start") + F.col("_offset") + 1).drop(
         "_mid", "_part", "_local", "_start", "_offset"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.config import cut_lineage
-from postlake.operators.ranking import HOT_GROUP_ROWS, hot_groups, ranged_row_numbers
+from postlake.operators.ranking import HOT_GROUP_ROWS, hot_groups, ranged_row_numbers, split_hot
 
 
 def _window_sessions(events: DataFrame, key: str, time: str, tie: str, gap: float) -> DataFrame:
@@ -33,17 +33,17 @@ def _window_sessions(events: DataFrame, key: str, time: str, tie: str, gap: floa
 def _ranged_sessions(events: DataFrame, key: str, time: str, tie: str, gap: float) -> DataFrame:
     n = ranged_row_numbers(events.select(key, time, tie), [key], [F.col(time), F.col(tie)], "_rn", total="_total")
     prev = n.select(F.col(key).alias("_pk"), (F.col("_rn") + 1).alias("_prn"), F.col(time).alias("_prev"))
-    flagged = n.join(prev, (F.col(key) == F.col("_pk")) & (F.col("_rn") == F.col("_prn")), "left")
+    flagged = n.join(prev, F.col(key).eqNullSafe(F.col("_pk")) & (F.col("_rn") == F.col("_prn")), "left")
     starts = flagged.where(F.col("_prev").isNull() | (F.col(time) - F.col("_prev") > gap)).select(
         key, F.col("_rn").alias("_start_rn"), F.col(time).alias("session_start"), "_total"
     )
     k = ranged_row_numbers(starts, [key], [F.col("_start_rn")], "_k")
     nxt = k.select(F.col(key).alias("_nk"), (F.col("_k") - 1).alias("_nkk"), F.col("_start_rn").alias("_next_rn"))
-    spans = k.join(nxt, (F.col(key) == F.col("_nk")) & (F.col("_k") == F.col("_nkk")), "left").select(
+    spans = k.join(nxt, F.col(key).eqNullSafe(F.col("_nk")) & (F.col("_k") == F.col("_nkk")), "left").select(
         key, "_start_rn", "session_start", F.coalesce(F.col("_next_rn") - 1, F.col("_total")).alias("_end_rn")
     )
     ends = n.select(F.col(key).alias("_ek"), F.col("_rn").alias("_end_rn2"), F.col(time).alias("session_end"))
-    out = spans.join(ends, (F.col(key) == F.col("_ek")) & (F.col("_end_rn") == F.col("_end_rn2")))
+    out = spans.join(ends, F.col(key).eqNullSafe(F.col("_ek")) & (F.col("_end_rn") == F.col("_end_rn2")))
     return out.select(key, "session_start", "session_end", (F.col("_end_rn") - F.col("_start_rn") + 1).alias("events"))
 
 
@@ -57,7 +57,5 @@ def sessions(events: DataFrame, key: str, time: str, tie: str, gap: float, hot_r
     hot = hot_groups(events, [key], hot_rows)
     if not hot:
         return _window_sessions(events, key, time, tie, gap)
-    keys = events.sparkSession.createDataFrame(hot, events.select(key).schema)
-    cold = events.join(F.broadcast(keys), key, "left_anti")
-    warm = events.join(F.broadcast(keys), key, "left_semi")
+    cold, warm = split_hot(events, [key], hot)
     return _window_sessions(cold, key, time, tie, gap).unionByName(_ranged_sessions(warm, key, time, tie, gap))

@@ -40,3 +40,11 @@ def test_sessions_on_made_up_times(spark):
     for hot in (10, 1):
         got = {tuple(r) for r in sessions.sessions(df, "k", "t", "n", 1800.0, hot_rows=hot).collect()}
         assert got == want
+
+
+def test_null_group_can_be_hot(spark):
+    rows = [(None, i) for i in range(30)] + [("a", i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = ranking.row_numbers(df, ["g"], [F.col("v")], "rn", hot_rows=10)
+    assert sorted((r.g, r.v, r.rn) for r in got.collect() if r.g is None) == [(None, i, i + 1) for i in range(30)]
+    assert sorted((r.g, r.v, r.rn) for r in got.collect() if r.g == "a") == [("a", i, i + 1) for i in range(3)]
