@@ -311,3 +311,19 @@ SELECT v.file_id, v.valid,
        CAST(coalesce(u.unmapped, 0) AS INTEGER) AS unmapped
 FROM v LEFT JOIN n USING (file_id) LEFT JOIN u USING (file_id)
 """
+
+REGISTER_TABLE_SQL = """
+SELECT 'reddit' || lower(split_part(path, '/', 1)) AS table_name, count(*) AS rows
+FROM (SELECT path, UNNEST(json_extract(body, '$[*]')) AS e FROM landing_files
+      WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+WHERE json_type(e) = 'OBJECT' GROUP BY 1
+"""
+
+CONVERT_TO_PARQUET_SQL = """
+SELECT split_part(path, '/', 1) AS topic, CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS records, count(DISTINCT n) AS names
+FROM (SELECT path, written_at, json_extract_string(e, '$.name') AS n
+      FROM (SELECT path, written_at, UNNEST(json_extract(body, '$[*]')) AS e FROM landing_files
+            WHERE json_valid(body) AND json_type(body) = 'ARRAY') WHERE json_type(e) = 'OBJECT')
+WHERE n IS NOT NULL GROUP BY 1, 2
+"""

@@ -48,15 +48,7 @@ def test_curate_on_arrival_equals_batch(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_read_incremental_reads_each_file_once(spark, scale):
     d = scale_dir(scale)
-    got = {r.file_id: (r.run, r.records) for r in streams.read_incremental(spark, d).collect()}
-    want = duck(d).execute(
-        f"""
-        SELECT file_id, CASE WHEN written_at < TIMESTAMPTZ '{streams.REDISCOVERY_CUTOFF}+00' THEN 1 ELSE 2 END,
-               CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 0 END
-        FROM landing_files
-        """
-    ).fetchall()
-    assert got == {f: (run, n) for f, run, n in want}
+    assert_matches_sql(streams.read_incremental(spark, d), d, streams.READ_INCREMENTAL_SQL)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -174,32 +166,10 @@ def test_grouping_on_made_up_schemas():
 @pytest.mark.parametrize("scale", SCALES)
 def test_register_table_counts(spark, scale):
     d = scale_dir(scale)
-    want = dict(
-        duck(d).execute(
-            """
-            SELECT 'reddit' || lower(split_part(path, '/', 1)), count(*)
-            FROM (SELECT path, UNNEST(json_extract(body, '$[*]')) AS e FROM landing_files
-                  WHERE json_valid(body) AND json_type(body) = 'ARRAY') WHERE json_type(e) = 'OBJECT' GROUP BY 1
-            """
-        ).fetchall()
-    )
-    got = {r.table_name: r.rows for r in landing.register_table(spark, d).collect()}
-    assert got == want
+    assert_matches_sql(landing.register_table(spark, d), d, landing.REGISTER_TABLE_SQL)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_convert_to_parquet_counts(spark, scale):
     d = scale_dir(scale)
-    want = set(
-        duck(d).execute(
-            """
-            SELECT split_part(path, '/', 1), CAST(written_at AT TIME ZONE 'UTC' AS DATE), count(*), count(DISTINCT n)
-            FROM (SELECT path, written_at, json_extract_string(e, '$.name') AS n
-                  FROM (SELECT path, written_at, UNNEST(json_extract(body, '$[*]')) AS e FROM landing_files
-                        WHERE json_valid(body) AND json_type(body) = 'ARRAY') WHERE json_type(e) = 'OBJECT')
-            WHERE n IS NOT NULL GROUP BY 1, 2
-            """
-        ).fetchall()
-    )
-    got = {(r.topic, r.day, r.records, r.names) for r in landing.convert_to_parquet(spark, d).collect()}
-    assert got == want
+    assert_matches_sql(landing.convert_to_parquet(spark, d), d, landing.CONVERT_TO_PARQUET_SQL)
