@@ -59,6 +59,29 @@ def listing_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("items", F.when(F.col("items") < 0, 0).otherwise(F.col("items")))
 
 
+NEXT_CURSOR_URLS_SQL = """
+WITH p AS (
+  SELECT page_id, url, nullif(json_extract_string(body, '$.data.after'), '') AS a,
+         position('?' IN url) > 0 AS has_q,
+         split_part(url, '?', 1) AS base,
+         CASE WHEN position('?' IN url) > 0 THEN substr(url, position('?' IN url) + 1) ELSE '' END AS q
+  FROM listing_pages WHERE status = 200 AND json_valid(body)
+), s AS (
+  SELECT *, string_split(q, '&') AS params,
+         list_bool_or(list_transform(string_split(q, '&'), lambda x: x = 'after' OR starts_with(x, 'after='))) AS present
+  FROM p
+)
+SELECT page_id,
+       CASE WHEN a IS NULL THEN NULL
+            WHEN NOT has_q THEN url || '?after=' || a
+            WHEN present THEN base || '?' || array_to_string(
+                 list_transform(params, lambda x: CASE WHEN x = 'after' OR starts_with(x, 'after=') THEN 'after=' || a ELSE x END), '&')
+            WHEN q = '' THEN url || 'after=' || a
+            ELSE url || '&after=' || a END AS next_url
+FROM s
+"""
+
+
 def next_cursor_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable listing page's next-page URL (its cursor set as the ``after`` parameter)."""
     pages = listings.usable(_listing_pages(spark, data_dir))

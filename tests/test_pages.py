@@ -24,8 +24,9 @@ def scale_dir(scale):
         (pages.explode_listing, pages.EXPLODE_LISTING_SQL),
         (pages.listing_page_stats, pages.LISTING_PAGE_STATS_SQL),
         (pages.append_batches, pages.APPEND_BATCHES_SQL),
+        (pages.next_cursor_urls, pages.NEXT_CURSOR_URLS_SQL),
     ],
-    ids=["explode_listing", "listing_page_stats", "append_batches"],
+    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls"],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_single_pages_match_sql(spark, job, sql, scale):
