@@ -138,6 +138,45 @@ def _reached(spark: SparkSession, data_dir: str):
     return nodes, reached
 
 
+FOLLOW_PAGES_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS k FROM listing_pages
+  ) WHERE k = 1
+), p AS (
+  SELECT url, status = 200 AND json_valid(body) AS usable,
+         CASE WHEN status = 200 AND json_valid(body) THEN nullif(json_extract_string(body, '$.data.after'), '') END AS a,
+         position('?' IN url) > 0 AS has_q,
+         split_part(url, '?', 1) AS base,
+         CASE WHEN position('?' IN url) > 0 THEN substr(url, position('?' IN url) + 1) ELSE '' END AS q
+  FROM latest
+), n AS (
+  SELECT url, usable,
+         NOT list_bool_or(list_transform(string_split(split_part(q, '#', 1), '&'),
+                                         lambda x: starts_with(x, 'after=') AND length(x) > 6)) AS is_seed,
+         CASE WHEN a IS NULL THEN NULL
+              WHEN NOT has_q THEN url || '?after=' || a
+              WHEN list_bool_or(list_transform(string_split(q, '&'), lambda x: x = 'after' OR starts_with(x, 'after=')))
+                THEN base || '?' || array_to_string(list_transform(string_split(q, '&'),
+                     lambda x: CASE WHEN x = 'after' OR starts_with(x, 'after=') THEN 'after=' || a ELSE x END), '&')
+              WHEN q = '' THEN url || 'after=' || a
+              ELSE url || '&after=' || a END AS next_url
+  FROM p
+), succ AS (
+  SELECT n.url AS node, n.next_url AS next FROM n JOIN n t ON t.url = n.next_url
+  WHERE n.usable AND t.usable
+    AND lower(regexp_extract(n.next_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)) = 'www.example.com'
+), walk(seed, url, depth, path) AS (
+  SELECT url, url, 0, [url] FROM n WHERE is_seed
+  UNION ALL
+  SELECT w.seed, s.next, w.depth + 1, list_append(w.path, s.next)
+  FROM walk w JOIN succ s ON s.node = w.url
+  WHERE w.depth < 100 AND NOT list_contains(w.path, s.next)
+)
+SELECT seed AS seed_url, url, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
+"""
+
+
 def follow_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL reached from every seed, with its depth (cycle, host and depth limits applied)."""
     _, reached = _reached(spark, data_dir)

@@ -25,11 +25,12 @@ def scale_dir(scale):
         (pages.listing_page_stats, pages.LISTING_PAGE_STATS_SQL),
         (pages.append_batches, pages.APPEND_BATCHES_SQL),
         (pages.next_cursor_urls, pages.NEXT_CURSOR_URLS_SQL),
+        (pages.follow_pages, pages.FOLLOW_PAGES_SQL),
     ],
-    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls"],
+    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls", "follow_pages"],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_single_pages_match_sql(spark, job, sql, scale):
+def test_pages_match_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, scale_dir(scale)), scale_dir(scale), sql)
 
 
