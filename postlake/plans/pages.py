@@ -218,6 +218,23 @@ def _collect_stage(items: DataFrame) -> DataFrame:
 CRAWL_ITEM_STAGES = [(300, _collect_stage)]
 
 
+CRAWL_LISTING_TITLES_SQL = f"""
+WITH reached AS ({FOLLOW_PAGES_SQL.strip()}),
+latest_pages AS (
+  SELECT url, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS k FROM listing_pages
+  ) WHERE k = 1 AND status = 200 AND json_valid(body)
+)
+SELECT r.seed_url, r.depth, CAST(c.i AS INTEGER) AS item_index, r.url AS page_url,
+       json_extract_string(c.child, '$.data.title') AS title
+FROM reached r JOIN (
+  SELECT url, UNNEST(json_extract(body, '$.data.children[*]')) AS child,
+         UNNEST(range(CAST(coalesce(json_array_length(body, '$.data.children'), 0) AS BIGINT))) AS i
+  FROM latest_pages
+) c ON c.url = r.url
+"""
+
+
 def crawl_listing_titles(spark: SparkSession, data_dir: str, stages=None) -> DataFrame:
     """Item titles of every page reached from every seed, passed through the item stages."""
     nodes, reached = _reached(spark, data_dir)

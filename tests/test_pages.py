@@ -26,8 +26,9 @@ def scale_dir(scale):
         (pages.append_batches, pages.APPEND_BATCHES_SQL),
         (pages.next_cursor_urls, pages.NEXT_CURSOR_URLS_SQL),
         (pages.follow_pages, pages.FOLLOW_PAGES_SQL),
+        (pages.crawl_listing_titles, pages.CRAWL_LISTING_TITLES_SQL),
     ],
-    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls", "follow_pages"],
+    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls", "follow_pages", "crawl_listing_titles"],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pages_match_sql(spark, job, sql, scale):
