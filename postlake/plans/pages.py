@@ -183,6 +183,29 @@ def follow_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reached.select(F.col("start").alias("seed_url"), F.col("node").alias("url"), F.col("depth").cast("int"))
 
 
+_WALK_SELECT = "SELECT seed AS seed_url, url, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2"
+
+LISTING_CRAWL_REPORT_SQL = FOLLOW_PAGES_SQL.replace(
+    _WALK_SELECT,
+    """, reached AS (SELECT seed, url, min(depth) AS depth FROM walk GROUP BY 1, 2),
+per_seed AS (
+  SELECT r.seed, CAST(count(*) AS INTEGER) AS pages,
+         CAST(sum(CASE WHEN n.usable THEN coalesce(json_array_length(l.body, '$.data.children'), 0) ELSE 0 END) AS BIGINT) AS items,
+         CAST(max(r.depth) AS INTEGER) AS max_depth, arg_max(r.url, r.depth) AS last
+  FROM reached r JOIN n ON n.url = r.url JOIN latest l ON l.url = r.url GROUP BY r.seed
+)
+SELECT s.seed AS seed_url, s.pages, s.items, s.max_depth,
+       CASE WHEN NOT n.usable OR n.next_url IS NULL THEN 'end'
+            WHEN EXISTS (SELECT 1 FROM reached r WHERE r.seed = s.seed AND r.url = n.next_url) THEN 'cycle'
+            WHEN s.max_depth + 1 > 100 THEN 'depth_limit'
+            WHEN coalesce(lower(regexp_extract(n.next_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)), '') <> 'www.example.com'
+              THEN 'other_host'
+            WHEN NOT EXISTS (SELECT 1 FROM n t WHERE t.url = n.next_url AND t.usable) THEN 'missing'
+            ELSE 'end' END AS stop
+FROM per_seed s JOIN n ON n.url = s.last""",
+)
+
+
 def listing_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seed: pages reached, items, depth reached, and why the crawl stopped."""
     nodes, reached = _reached(spark, data_dir)

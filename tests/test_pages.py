@@ -27,8 +27,12 @@ def scale_dir(scale):
         (pages.next_cursor_urls, pages.NEXT_CURSOR_URLS_SQL),
         (pages.follow_pages, pages.FOLLOW_PAGES_SQL),
         (pages.crawl_listing_titles, pages.CRAWL_LISTING_TITLES_SQL),
+        (pages.listing_crawl_report, pages.LISTING_CRAWL_REPORT_SQL),
+    ],
+    ids=[
+        "explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls", "follow_pages",
+        "crawl_listing_titles", "listing_crawl_report",
     ],
-    ids=["explode_listing", "listing_page_stats", "append_batches", "next_cursor_urls", "follow_pages", "crawl_listing_titles"],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pages_match_sql(spark, job, sql, scale):
