@@ -124,7 +124,7 @@ def read_chunks(archive: str, stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES)
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, payload: bool = True) -> DataFrame:
-    """The chunk table of all archives in ``folder``, one task for some archives each.
+    """The chunk table of all archives in ``folder``, one task for each archive.
 
     Every record has one row at least; its last row has ``complete`` true, all its bytes
     counted in ``payload_bytes`` and the payload's ``digest``.  ``payload=False`` leaves
@@ -154,7 +154,8 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return archives.repartition("path").mapInArrow(run, CHUNKS)
+    # A fixed number of partitions, as the paths are too few bytes for Spark to keep them apart.
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
