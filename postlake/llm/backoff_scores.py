@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from postlake.config import new_work_dir, read_table
 from postlake.llm.words import blocks, plain_words, runs_of
@@ -43,7 +44,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 ids = batch.column(0)[block.first : block.last].to_pylist()
                 yield pa.RecordBatch.from_pylist([{
                     "block": number, "ids": ids, "n_words": len(words), "lengths": lengths.astype(np.uint32).tobytes(),
-                    "vocabulary": vocabulary.tobytes(), "words": words.astype(np.uint32).tobytes(),
+                    "vocabulary": vocabulary.tobytes(), "words": compress(words.astype(np.uint32)),
                 }], pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("n_words", pa.int64()), ("lengths", pa.binary()), ("vocabulary", pa.binary()), ("words", pa.binary())]))
                 number += 1
 
@@ -53,7 +54,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 def _ngrams(lengths: bytes, vocabulary: bytes, words: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """For each word its document, and for each n up to ``order`` the n-grams and where each ends."""
     doc = np.repeat(np.arange(len(lengths) // 4), np.frombuffer(lengths, np.uint32))
-    hashes = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(words, np.uint32)]
+    hashes = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(decompress(words), np.uint32)]
     grams, ends = [], []
     for n in range(1, order + 1):
         runs = runs_of(hashes, n)
@@ -115,12 +116,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, counts).astype(np.int64)[at]
         answers = np.split(totals, np.cumsum([len(x) for x in grams])[:-1])
-        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "totals": pa.array([x.tobytes() for x in answers], pa.binary())})
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "totals": pa.array(map(compress, answers), pa.binary())})
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         parts = answers.sort_by("part").column("totals")
-        totals = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in parts)])
+        totals = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(decompress(x.as_buffer()), np.int64) for x in parts)])
         lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
         scores, unknown = _score_block(row, totals, corpus_words, order, backoff)
         means = pa.array(scores / np.maximum(lengths, 1), mask=lengths == 0)
