@@ -27,7 +27,7 @@ from postlake.llm.words import blocks, plain_words, runs_of
 ORDER = 2
 BACKOFF = 0.4
 #: Text in a block of documents, and different n-grams in a part of the count table.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 PART_NGRAMS = 2_000_000
 
 

@@ -73,14 +73,22 @@ class PieceTransducer:
                 ends = self.longest.setdefault(piece[:n], ends)
             self.longest[piece], self.lengths[i], self.shorter[i] = i, len(piece), ends
         self.longest_piece = max(map(len, self.ids), default=1)
-        joined = {c for p in self.ids if len(p) > 1 for c in p if c in self.ids} - {SPACE}
-        letters = "[" + "".join(map(re.escape, sorted(joined))) + "]"
-        crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if crossing or not joined else f"(?s){SPACE}*{letters}+|{SPACE}+|.")
+        self.words = self._words()
         self.follows: dict[int, bool] = {}
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _words(self) -> re.Pattern:
+        """Cuts a text where no piece reaches across: before white space, and mostly between letters and signs."""
+        joined = {c for p in self.ids if len(p) > 1 for c in p if c in self.ids} - {SPACE}
+        if not joined or any(SPACE in p.lstrip(SPACE) for p in self.ids):
+            return re.compile("(?s).+")
+        letters = {c for c in joined if c.isalpha()}
+        mixed = any(0 < sum(c in letters for c in p.lstrip(SPACE)) < len(p.lstrip(SPACE)) for p in self.ids)
+        groups = [joined] if mixed else [letters, joined - letters]
+        runs = "|".join("[" + "".join(map(re.escape, sorted(group))) + "]+" for group in groups if group)
+        return re.compile(f"(?s){SPACE}*(?:{runs})|{SPACE}+|.")
+
     def normalised(self, text: str) -> str:
         if self.library:
             return self.library.normalize(text)

@@ -85,7 +85,11 @@ class Block:
     def _sums(self) -> np.ndarray:
         out = np.zeros(len(self.data) + 1, np.uint64)
         powers, _ = _grown_powers(len(out))
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[: len(self.data)], out=out[1:])
+        sums = out[1:]  # filled in place, as a block takes eight times its text
+        sums[:] = self.data
+        sums += np.uint64(1)
+        sums *= powers[: len(sums)]
+        np.cumsum(sums, out=sums)
         return out
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
