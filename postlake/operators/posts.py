@@ -109,7 +109,7 @@ def summarize_posts(df: DataFrame, keep: Sequence[str | Column] = ()) -> DataFra
 
 def normalized_topic(col: Column) -> Column:
     """Topic names match as the site matches them: outer spaces and case ignored."""
-    return F.lower(F.trim(col))
+    return F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
 
 
 def resolve_topics(polls: DataFrame, topics: DataFrame, out: str = "topic_norm") -> DataFrame:

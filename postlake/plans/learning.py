@@ -87,12 +87,13 @@ def comment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ).na.drop(subset=["label", "first_comments", "first_score", "age_hours"])
     data = cut_lineage(data.withColumn("growth", F.col("label") - F.col("first_comments")).withColumn("test", held_out()))
     train, test = data.where(~F.col("test")), data.where(F.col("test"))
+    n_topics = train.select("subreddit").distinct().count()  # a tree needs a bin for every topic, and one for unseen ones
     features = ["first_comments", "first_score", "upvote_ratio", "age_hours", "is_self", "over_18", "topic_ix"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="subreddit", outputCol="topic_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
         RandomForestRegressor(
-            labelCol="growth", predictionCol="growth_pred", numTrees=40, maxDepth=6, maxBins=64, seed=SPLIT_SEED
+            labelCol="growth", predictionCol="growth_pred", numTrees=40, maxDepth=6, maxBins=max(64, n_topics + 1), seed=SPLIT_SEED
         ),
     ])
     model = pipeline.fit(train)

@@ -13,6 +13,7 @@ import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,7 @@ def write_named_files(
         fs, base = filesystem(root)
         local = isinstance(fs, pafs.LocalFileSystem)
         made: set[str] = set()
+        attempt = TaskContext.get().taskAttemptId()
         for pdf in batches:
             sizes = []
             stamps = pdf["mtime"] if "mtime" in pdf else [None] * len(pdf)
@@ -65,11 +67,14 @@ def write_named_files(
                     fs.create_dir(parent, recursive=True)
                     made.add(parent)
                 data = (body or "").encode("utf-8")
-                with fs.open_output_stream(full) as out:
+                # Readers skip hidden files, so they never see a file half written.
+                hidden = posixpath.join(parent, f".{posixpath.basename(full)}.{attempt}")
+                with fs.open_output_stream(hidden) as out:
                     out.write(data)
                 if local and stamp is not None and not pd.isna(stamp):
                     t = pd.Timestamp(stamp).timestamp()
-                    os.utime(full, (t, t))
+                    os.utime(hidden, (t, t))
+                fs.move(hidden, full)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
 

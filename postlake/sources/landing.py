@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.functions.json import only_value
 from postlake.sinks.files import COLON_SAFE_READ, relative_path, write_named_files
+from postlake.streaming.sources import ANY_AGE
 
 
 def landing_name(file_id: Column, path: Column) -> Column:
@@ -47,6 +49,7 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
 def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed files as a stream, oldest first; same columns as :func:`read_landed_files`."""
     reader = spark.readStream.options(**COLON_SAFE_READ).option("wholetext", True).option("latestFirst", False)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return landed_file_columns(reader.format("text").load(f"{root.rstrip('/')}/*"), root)
@@ -65,15 +68,21 @@ def landed_file_columns(raw: DataFrame, root: str) -> DataFrame:
 
 
 def with_elements(files: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``elements`` (raw element texts, null if the body is not a JSON array) and ``valid``.
+    """Adds ``elements`` (null if the body is not exactly one JSON array) and ``valid``.
+
+    An element has its raw ``text`` and tells whether it ``is_object``.
 
     Input that already has ``elements`` is returned as it is, so a parsed
     (and checkpointed) table can feed several steps without parsing again.
     """
     if "elements" in files.columns:
         return files
-    elements = F.from_json(F.col(body), "array<string>")
-    return files.withColumn("elements", elements).withColumn("valid", F.col("elements").isNotNull())
+    parsed = files.withColumn("_array", F.try_variant_get(only_value(files, F.col(body)), "$", "array<variant>"))
+    is_object = F.transform("_array", lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    elements = F.zip_with(
+        F.from_json(F.col(body), "array<string>"), is_object, lambda text, known: F.struct(text.alias("text"), known.alias("is_object"))
+    )
+    return parsed.withColumn("elements", F.when(F.col("_array").isNotNull(), elements)).withColumn("valid", F.col("elements").isNotNull()).drop("_array")
 
 
 def records(files: DataFrame, body: str = "body") -> DataFrame:
@@ -84,10 +93,10 @@ def records(files: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = with_elements(files, body).where(F.col("valid"))
     keep = [c for c in files.columns if c not in (body, "elements", "valid")]
-    rows = parsed.select(*keep, F.posexplode("elements").alias("element_index", "rec_text"))
-    is_object = F.ltrim(F.col("rec_text")).startswith("{")
-    rec = F.when(is_object, F.try_parse_json(F.col("rec_text")))
-    return rows.withColumn("element_index", F.col("element_index").cast("int")).withColumn("rec", rec).withColumn(
+    rows = parsed.select(*keep, F.posexplode("elements").alias("element_index", "_element"))
+    rec = F.when(F.col("_element.is_object"), F.try_parse_json(F.col("_element.text")))
+    rows = rows.withColumn("rec_text", F.col("_element.text")).withColumn("rec", rec).drop("_element")
+    return rows.withColumn("element_index", F.col("element_index").cast("int")).withColumn(
         "name", F.try_variant_get(F.col("rec"), "$.name", "string")
     )
 

@@ -9,23 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.json import only_value
 from postlake.functions.urls import query_param_empty_or_absent, set_query_param, url_host
 from postlake.operators import posts
 
-LISTING_SCHEMA = (
-    "data struct<after: string, children: array<struct<data: struct<title: string, name: string>>>>"
-)
-
-
 def parse_listing(pages: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``valid`` (body is JSON), ``cursor`` (``data.after``, empty read as null) and ``children``."""
-    parsed = F.from_json(F.col(body), LISTING_SCHEMA)
+    read = lambda value, path: F.try_variant_get(value, path, "string")
+    item = lambda child: F.struct(F.struct(read(child, "$.data.title").alias("title"), read(child, "$.data.name").alias("name")).alias("data"))
+    children = F.try_variant_get(F.col("_value"), "$.data.children", "array<variant>")
     return (
-        pages.withColumn("valid", F.try_parse_json(F.col(body)).isNotNull())
-        .withColumn("_p", parsed)
-        .withColumn("cursor", F.nullif(F.col("_p.data.after"), F.lit("")))
-        .withColumn("children", F.col("_p.data.children"))
-        .drop("_p")
+        pages.withColumn("_value", only_value(pages, F.col(body)))
+        .withColumn("valid", F.col("_value").isNotNull())
+        .withColumn("cursor", F.nullif(read(F.col("_value"), "$.data.after"), F.lit("")))
+        .withColumn("children", F.transform(children, item))
+        .drop("_value")
     )
 
 
