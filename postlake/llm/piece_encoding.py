@@ -30,8 +30,8 @@ from postlake.config import read_table
 
 SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
-#: Words remembered in a task, some 120 MB; beyond it only recently used ones are.
-REMEMBERED_WORDS = 500_000
+#: Words remembered in a task, some 60 MB; beyond it only recently used ones are.
+REMEMBERED_WORDS = 250_000
 _UNIGRAM, _PAIRS = 1, 2
 #: Weight of an arc that spells a character, worse than any piece; weight of no path at all.
 _SPELLING, _UNREACHED = 1e6, float("inf")
@@ -107,7 +107,7 @@ class PieceTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def may_follow(self, before: str, piece: str, key: int) -> bool:
-        if len(self.follows) >= REMEMBERED_WORDS:
+        if len(self.follows) >= 2 * REMEMBERED_WORDS:
             self.follows.clear()
         allowed = self.follows[key] = before + piece not in self.ids and self.merge(before + piece) == [before, piece]
         return allowed
@@ -224,9 +224,9 @@ class _Shared:
 
 
 def encoded(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, token_ids) for every row of ``docs``.
+    """(doc_id, token_ids, round_trip) for every row of ``docs``.
 
-    Null and empty texts have no ids.  Repeated rows and null ids stay as they are.
+    ``round_trip`` tells whether the ids decode to the very text.  Null and empty texts have no ids.  Repeated rows and null ids stay as they are.
     ``model_path`` is read where the job is started; tasks get the file's bytes.
     """
     shared = _Shared(docs.sparkSession, model_path)
@@ -235,11 +235,13 @@ def encoded(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
         transducer = _transducer(shared)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                ids = [transducer.encode(x.as_py() or "") for x in batch.column(1)[at : at + 256]]
+                texts = [text or "" for text in batch.column(1)[at : at + 256].to_pylist()]
+                ids = [transducer.encode(text) for text in texts]
+                same = [transducer.decode(own) == text for own, text in zip(ids, texts)]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at : at + 256], lists], ["doc_id", "token_ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[at : at + 256], lists, pa.array(same)], ["doc_id", "token_ids", "round_trip"])
 
-    return docs.select(docs[id_col].cast("long"), docs[text_col].cast("string")).mapInArrow(run, "doc_id long, token_ids array<int>")
+    return docs.select(docs[id_col].cast("long"), docs[text_col].cast("string")).mapInArrow(run, "doc_id long, token_ids array<int>, round_trip boolean")
 
 
 def decoded(tokens: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
@@ -256,9 +258,9 @@ def decoded(tokens: DataFrame, model_path: str, id_col: str = "doc_id", ids_col:
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Ids of every document with their number, and a fingerprint of the text that they decode to."""
+    """Ids of every document with their number, and whether they decode to its text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME)
-    return decoded(encoded(docs, path), path).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.xxhash64("text").alias("decoded_hash"))
+    return encoded(docs, path).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

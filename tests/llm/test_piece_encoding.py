@@ -44,4 +44,5 @@ def test_tables_round_trip(spark, model_path):
     df = spark.createDataFrame([(i, t, "x") for i, t in [*rows, (99, None)]], "doc_id long, text string, token_ids string")
     got = decoded(encoded(df, model_path), model_path)
     assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted([*rows, (99, "")], key=str)
+    assert encoded(df, model_path).where("NOT round_trip").count() == 0
     assert encoded(df.limit(0), model_path).count() == 0
