@@ -31,6 +31,15 @@ TEXT_BYTES = 4 << 20
 PART_NGRAMS = 2_000_000
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes with all first bytes together, then all second ones: the leading bytes hardly change."""
+    return compress(np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(decompress(packed), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def word_blocks(docs: DataFrame) -> DataFrame:
     """One row for some documents each: ids, words in each, different words, and the words by number."""
 
@@ -108,10 +117,10 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 cuts = np.searchsorted(grams, limits).tolist() + [len(grams)]
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
-                        yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"]], "grams": [grams[a:b].tobytes()], "counts": [counts[a:b].astype(np.uint32).tobytes()]}, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())]))
+                        yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"]], "grams": [_packed(grams[a:b])], "counts": [counts[a:b].astype(np.uint32).tobytes()]}, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     def count(rows: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
+        grams = [_unpacked(x.as_buffer()) for x in rows.column("grams")]
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("counts")])
         _, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, counts).astype(np.int64)[at]
