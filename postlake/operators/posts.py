@@ -113,16 +113,13 @@ def normalized_topic(col: Column) -> Column:
 
 
 def resolve_topics(polls: DataFrame, topics: DataFrame, out: str = "topic_norm") -> DataFrame:
-    """Attach the known topic (``topics.topic``) a poll asked for, or null.
-
-    ``topics`` is the fixed list of followed topics, so it is broadcast.
-    """
+    """Attach the known topic (``topics.topic``) a poll asked for, or null."""
     known = topics.select(
         normalized_topic(F.col("topic")).alias("_tkey"),
         F.col("topic").alias(out),
         F.col("poll_enabled").alias("_enabled"),
     )
-    return polls.join(F.broadcast(known), normalized_topic(polls["topic"]) == known["_tkey"], "left").drop("_tkey")
+    return polls.join(known, normalized_topic(polls["topic"]) == known["_tkey"], "left").drop("_tkey")
 
 
 def select_topic(polls: DataFrame, topic: str = "movies") -> DataFrame:

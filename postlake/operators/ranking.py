@@ -76,18 +76,15 @@ def row_numbers(
 
 
 def split_hot(df: DataFrame, group: Sequence[str], hot: list) -> tuple[DataFrame, DataFrame]:
-    """``(rows of ordinary groups, rows of hot groups)``; a null key is a key like any other.
-
-    The hot keys are few (see :func:`hot_groups`), so they are broadcast.
-    """
+    """``(rows of ordinary groups, rows of hot groups)``; a null key is a key like any other."""
     keys = df.sparkSession.createDataFrame(hot, df.select(*group).schema)
     keys = keys.select(*[F.col(g).alias(f"_hot_{g}") for g in group])
     cond = None
     for g in group:
         c = F.col(g).eqNullSafe(F.col(f"_hot_{g}"))
         cond = c if cond is None else cond & c
-    cold = df.join(F.broadcast(keys), cond, "left_anti")
-    warm = df.join(F.broadcast(keys), cond, "left_semi")
+    cold = df.join(keys, cond, "left_anti")
+    warm = df.join(keys, cond, "left_semi")
     return cold, warm
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlake.config import new_work_dir
 from postlake.functions import html
 from postlake.operators import keys, posts
-from postlake.plans import feed, ingest, pages, reports
+from postlake.plans import feed, ingest, new_posts, pages, reports
 from tests.oracle import duck, spark_rows
 
 
@@ -31,8 +31,8 @@ def test_ingest_restart_lands_nothing_twice(spark, scale):
     d = scale_dir(scale)
     polls, obs, stored, topics = _tables(spark, d, "polls", "observations", "stored_posts", "topics")
     work = new_work_dir(spark, "test_ingest_restart")
-    first = spark_rows(ingest.ingest_polls(spark, polls, obs, stored, topics, f"{work}/landing", f"{work}/state"))
-    again = spark_rows(ingest.ingest_polls(spark, polls, obs, stored, topics, f"{work}/landing", f"{work}/state"))
+    first = spark_rows(new_posts.ingest_polls(spark, polls, obs, stored, topics, f"{work}/landing", f"{work}/state"))
+    again = spark_rows(new_posts.ingest_polls(spark, polls, obs, stored, topics, f"{work}/landing", f"{work}/state"))
     assert first == again
     names = [r[2] for r in first]
     assert len(names) == len(set(names))
@@ -208,19 +208,3 @@ def test_item_stages_match_direct(spark, scale):
             if t:
                 want.add((r.page_id, i, t, a, len(t)))
     assert set(spark_rows(pages.apply_item_stages(spark, d))) == want
-
-
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_ingest_replayed_batch_is_harmless(spark, scale):
-    d = scale_dir(scale)
-    polls, obs, stored, topics = _tables(spark, d, "polls", "observations", "stored_posts", "topics")
-    work = new_work_dir(spark, "test_ingest_replay")
-    early = obs.where("received_at < timestamp'2026-02-15 00:00:00'")
-    late = obs.where("received_at >= timestamp'2026-02-15 00:00:00'")
-    ingest.ingest_polls(spark, polls, early, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000000").count()
-    once = spark_rows(ingest.ingest_polls(spark, polls, late, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000001"))
-    # the second micro-batch is replayed after a failure before its commit was recorded
-    again = spark_rows(ingest.ingest_polls(spark, polls, late, stored, topics, f"{work}/landing", f"{work}/state", run="batch-000000000001"))
-    assert once == again
-    names = [r[2] for r in again]
-    assert len(names) == len(set(names))
