@@ -14,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Literal key lists up to this length become an IN-set that Parquet can push
-# down; longer lists (or lists held in a DataFrame) become a semi-join.
-MAX_LITERAL_KEYS = 10_000
-
 
 def stored_keys(target: DataFrame, key: str = "name") -> DataFrame:
     """The non-null keys of a target table (repeats kept; joins do not care)."""
@@ -60,20 +56,6 @@ def filter_keys(df: DataFrame, key: str, values: Sequence[str] | DataFrame) -> D
     return df.where(F.col(key).isin(values))
 
 
-def filter_keys_from(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Like :func:`filter_keys` with the list held in a table.
-
-    Short lists are turned into literals (an IN-set pushed to the scan);
-    beyond ``MAX_LITERAL_KEYS`` the semi-join is used, so nothing unbounded
-    reaches the driver.
-    """
-    col = keys.columns[0]
-    head = keys.where(F.col(col).isNotNull()).distinct().limit(MAX_LITERAL_KEYS + 1).collect()
-    if len(head) <= MAX_LITERAL_KEYS:
-        return filter_keys(df, key, [r[0] for r in head])
-    return filter_keys(df, key, keys)
-
-
 def distinct_keys(df: DataFrame, key: str = "name") -> DataFrame:
     """GROUP BY key with no aggregate: the distinct keys (null is one key)."""
     return df.select(key).distinct()

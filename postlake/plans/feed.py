@@ -125,7 +125,7 @@ def filter_keys(spark: SparkSession, data_dir: str, topic: str = "movies") -> Da
     """Observations whose name is in the list of stored names of one topic."""
     obs, stored = _tables(spark, data_dir, "observations", "stored_posts")
     listed = stored.where(F.col("subreddit") == topic).select("name")
-    return posts.once(keys.filter_keys_from(obs, "name", listed), "name")
+    return posts.once(keys.filter_keys(obs, "name", listed), "name")
 
 
 # --------------------------------------------------------------------------

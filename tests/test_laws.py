@@ -47,11 +47,14 @@ def test_metric_merge_rerun_changes_nothing(spark, scale):
     d = scale_dir(scale)
     stored, obs, polls = _tables(spark, d, "stored_posts", "observations", "polls")
     path = f"{new_work_dir(spark, 'test_merge')}/curated"
-    stored.where(F.col("name").isNotNull()).select(*ingest.METRIC_COLUMNS, "stored_at").write.parquet(path)
-    observed = posts.latest_state(obs, polls, ["subreddit", "score", "num_comments"])
-    ingest.merge_post_metrics(path, observed, "2030-01-01 00:00:00").count()
+    stored.where(F.col("name").isNotNull()).write.parquet(path)
+    observed = posts.latest_state(obs, polls, ["subreddit", "score", "num_comments", "title", "url"])
+    # Earlier than the stored rows: a new version must still follow the one it replaces.
+    ingest.merge_post_metrics(path, observed, "2020-01-01 00:00:00").count()
     size = spark.read.parquet(path).count()
-    second = ingest.merge_post_metrics(path, observed, "2030-01-02 00:00:00")
+    assert size > stored.where(F.col("name").isNotNull()).count()
+    assert spark.read.parquet(path).where("title IS NULL").count() <= stored.where("title IS NULL").count() + observed.where("title IS NULL").count()
+    second = ingest.merge_post_metrics(path, observed, "2020-01-02 00:00:00")
     second.count()
     assert spark.read.parquet(path).count() == size
     assert {r.action for r in second.collect()} <= {"updated", "kept", "inserted"}
