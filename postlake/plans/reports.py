@@ -104,7 +104,7 @@ p AS (
          lag(p.poll_id) OVER w AS prev_poll_id, lag(r.newest) OVER w AS prev_newest
   FROM polls p JOIN r USING (poll_id) LEFT JOIN topics t ON lower(trim(p.topic)) = lower(t.topic)
   WHERE p.listing = 'new' AND p.status = 'ok'
-  WINDOW w AS (PARTITION BY t.topic ORDER BY p.polled_at, p.poll_id)
+  WINDOW w AS (PARTITION BY lower(trim(p.topic)) ORDER BY p.polled_at, p.poll_id)
 )
 SELECT topic, prev_poll_id, poll_id AS next_poll_id, oldest - prev_newest AS gap_seconds
 FROM p WHERE prev_poll_id IS NOT NULL AND n >= requested_limit AND oldest > prev_newest
@@ -114,22 +114,17 @@ FROM p WHERE prev_poll_id IS NOT NULL AND n >= requested_limit AND oldest > prev
 def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive full new-listing polls of a topic whose post windows do not overlap.
 
-    Polls are numbered per topic with the skew-safe row numbering and each
-    poll is joined to its predecessor on ``(topic, number - 1)``.
+    Each poll is set beside the one before it that asked for the same topic, known or not.
     """
     polls, obs, topics = _tables(spark, data_dir, "polls", "observations", "topics")
     chosen = polls.where((F.col("listing") == "new") & (F.col("status") == "ok"))
     stats = chosen.join(_poll_rows(obs.join(chosen.select("poll_id"), "poll_id", "left_semi")), "poll_id")
     stats = posts.resolve_topics(stats, topics, "topic_norm").select(
-        F.col("topic_norm").alias("topic"), "poll_id", "polled_at", "requested_limit", "rows", "oldest", "newest"
+        F.col("topic_norm").alias("topic"), posts.normalized_topic(F.col("topic")).alias("_asked"),
+        "poll_id", "polled_at", "requested_limit", "rows", "oldest", "newest",
     )
-    numbered = ranking.row_numbers(stats, ["topic"], [F.col("polled_at"), F.col("poll_id")], "seq")
-    prev = numbered.select(
-        F.col("topic").alias("_ptopic"), (F.col("seq") + 1).alias("_pseq"),
-        F.col("poll_id").alias("prev_poll_id"), F.col("newest").alias("prev_newest"),
-    )
-    pairs = numbered.join(prev, (F.col("seq") == F.col("_pseq")) & F.col("topic").eqNullSafe(F.col("_ptopic")))
-    pairs = pairs.select("topic", "prev_poll_id", "poll_id", "rows", "requested_limit", "oldest", "prev_newest")
+    w = Window.partitionBy("_asked").orderBy("polled_at", "poll_id")
+    pairs = stats.withColumn("prev_poll_id", F.lag("poll_id").over(w)).withColumn("prev_newest", F.lag("newest").over(w))
     gaps = pairs.where((F.col("rows") >= F.col("requested_limit")) & (F.col("oldest") > F.col("prev_newest")))
     return gaps.select(
         "topic", "prev_poll_id", F.col("poll_id").alias("next_poll_id"), (F.col("oldest") - F.col("prev_newest")).alias("gap_seconds")
