@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.plans import curation, landing, streams
+from postlake.config import new_work_dir
 from postlake.operators import schemas
+from postlake.plans import curation, landing, streams
+from postlake.streaming import arrival, dedup
 from tests.oracle import assert_matches_sql, duck, spark_rows
 
 
@@ -69,6 +71,7 @@ def test_watermarked_dedup_never_repeats_within_a_day(spark, scale):
     d = scale_dir(scale)
     rows = streams.stream_dedup_watermarked(spark, d).collect()
     valid = set(duck(d).execute("SELECT name, obs_id FROM observations").fetchall())
+    assert {r.name for r in rows} == {name for name, _ in valid if name is not None}
     by_name = {}
     for r in rows:
         assert (r.name, r.obs_id) in valid
@@ -79,6 +82,26 @@ def test_watermarked_dedup_never_repeats_within_a_day(spark, scale):
             assert b - a >= dt.timedelta(hours=24)
 
 
+def test_rows_behind_the_watermark_are_counted(spark):
+    # Made-up rows in three batches; the second batch moves the watermark past the third one's row.
+    work = new_work_dir(spark, "test_late_rows")
+    start = dt.datetime(2026, 1, 5)
+    late = arrival.LateRows()
+    spark.streams.addListener(late)
+    counts = []
+    for hours in (0, 100, 1):
+        rows = [(f"t3_{hours}", start + dt.timedelta(hours=hours), hours)]
+        spark.createDataFrame(rows, "name string, received_at timestamp, obs_id long").write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema("name string, received_at timestamp, obs_id long").parquet(f"{work}/in")
+        writer = dedup.stream_dedup_watermarked(stream).writeStream.option("checkpointLocation", f"{work}/checkpoint")
+        query = writer.trigger(availableNow=True).start(f"{work}/out")
+        query.awaitTermination()
+        counts.append(late.of(query))
+    spark.streams.removeListener(late)
+    assert counts == [0, 0, 1]
+    assert {r.obs_id for r in spark.read.parquet(f"{work}/out").collect()} == {0, 100}
+
+
 def test_watermarked_dedup_state_on_made_up_rows(spark):
     from postlake.streaming.dedup import _remember_for
     import pandas as pd

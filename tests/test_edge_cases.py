@@ -1,6 +1,7 @@
 """Hand-made landing batches and key sets (all rows are made up for the tests)."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -67,14 +68,19 @@ def test_one_file_per_run_and_replay(spark):
     work = new_work_dir(spark, "edge_curate")
     files = _files(spark)
     empty = spark.createDataFrame([], "name string")
-    sizes = []
-    for fid in (1, 2, 3):
-        curation.curate_files(files.where(F.col("file_id") == fid), _mapping(), empty, f"{work}/curated", f"{work}/q")
-        sizes.append(spark.read.json(f"{work}/curated").count())
-    assert sizes == [2, 3, 3]
-    # replaying the second run adds nothing
-    curation.curate_files(files.where(F.col("file_id") == 2), _mapping(), empty, f"{work}/curated", f"{work}/q")
-    assert spark.read.json(f"{work}/curated").count() == 3
+
+    def curate(fid, run):
+        curation.curate_files(files.where(F.col("file_id") == fid), _mapping(), empty, work, run)
+        return spark.read.json(f"{work}/curated", recursiveFileLookup=True).count()
+
+    assert [curate(fid, fid) for fid in (1, 2, 3)] == [2, 3, 3]
+    # running the second file again adds nothing, neither as the same run nor as a later one
+    assert curate(2, 2) == 3
+    assert curate(2, 4) == 3
+    columns = [m.target for m in _mapping()]
+    assert list(json.loads(spark.read.text(f"{work}/curated/1").first().value)) == columns
+    table = curation.register_curated(spark, work, _mapping(), "made_up")
+    assert spark.table(table).columns == columns and spark.table(table).count() == 3
 
 
 def _names(spark, values):
