@@ -91,32 +91,31 @@ def combine_frames(frames: list[DataFrame]) -> DataFrame:
 def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields added, deprecated or retyped between a first discovery and a re-discovery.
 
-    The first discovery registers one table per topic folder; the changes are
-    then applied to the registered tables (new columns added, vanished fields
-    listed as deprecated in the table properties) and the tables refreshed.
+    The first discovery registers one table per topic folder.  After the re-discovery the tables
+    show all records with the new columns and types, new folders have tables too, and vanished
+    and retyped fields are listed in the table properties.
     """
     files = _files(spark, data_dir)
     is_early = F.col("written_at") < F.lit(REDISCOVERY_CUTOFF).cast("timestamp")
-    early = files.where(is_early)
     # One parse of every record serves both discoveries.
-    seen = _members(files, "dataset", "written_at")
-    per_file = seen.groupBy("dataset", "field", "written_at").agg(
-        F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("n")
+    kinds = _members(files, "dataset", "written_at").groupBy("dataset", "field").agg(
+        F.collect_set(F.when(is_early, F.col("kind"))).alias("before"), F.count_if(is_early).alias("records_before"),
+        F.collect_set("kind").alias("after"), F.count(F.lit(1)).alias("records_after"),
     )
-    per_file = cut_lineage(per_file)
+    kinds = cut_lineage(kinds)
 
-    def discovered(rows: DataFrame) -> DataFrame:
-        g = rows.groupBy("dataset", "field").agg(F.flatten(F.collect_list("kinds")).alias("_k"), F.sum("n").alias("records"))
-        return g.select("dataset", "field", schemas.merged_type(F.col("_k")).alias("type"), "records")
+    def discovered(when: str) -> DataFrame:
+        found = kinds.where(F.col(f"records_{when}") > 0)
+        return found.select("dataset", "field", schemas.merged_type(F.col(when)).alias("type"), F.col(f"records_{when}").alias("records"))
 
-    before = discovered(per_file.where(is_early))
-    after = discovered(per_file)
+    before, after = discovered("before"), discovered("after")
     changes = cut_lineage(schemas.schema_changes(before, after, ["dataset"]))
 
     work = new_work_dir(spark, "evolve_table")
     db = catalog.database(spark, "video", f"{work}/video.db")
-    registered = catalog.register_json_folders(spark, early, f"{work}/raw", db, "reddit", _schema_rows(before))
-    catalog.apply_schema_changes(spark, registered, changes.collect())
+    catalog.register_json_folders(spark, files.where(is_early), f"{work}/raw", db, "reddit", _schema_rows(before))
+    registered = catalog.register_json_folders(spark, files.where(~is_early), f"{work}/raw", db, "reddit", _schema_rows(after), "append")
+    catalog.note_schema_changes(spark, registered, changes.collect())
     return changes
 
 
@@ -182,7 +181,7 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite named landed records as Parquet partitioned by topic and UTC landing day.
 
     Columns are the union of all discovered fields, typed by discovery
-    (nested values kept as VARIANT).  Returns the dataset read back, counted
+    (nested values kept as VARIANT); a name that is taken gets a number.  Returns the dataset read back, counted
     per partition.
     """
     files = _files(spark, data_dir)
@@ -191,13 +190,14 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = schemas.discover(landing.members(recs), [])
     fields = {r.field: r.type for r in merged.collect()}
     spark_types = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string", "null": "string"}
+    names = catalog.unique_names(fields, taken=["topic", "day"])
     cols = []
     for f, t in sorted(fields.items()):
         path = f"$['{f}']" if "'" not in f else f'$["{f}"]'
         if t in spark_types:
-            cols.append(F.try_variant_get(F.col("rec"), path, spark_types[t]).alias(f))
+            cols.append(F.try_variant_get(F.col("rec"), path, spark_types[t]).alias(names[f]))
         else:
-            cols.append(F.try_variant_get(F.col("rec"), path, "variant").alias(f))
+            cols.append(F.try_variant_get(F.col("rec"), path, "variant").alias(names[f]))
     out = recs.select(
         F.col("dataset").alias("topic"), times.utc_date(F.col("written_at")).alias("day"), *cols
     )
@@ -220,13 +220,10 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _files(spark, data_dir)
     work = new_work_dir(spark, "register_table")
     db = catalog.database(spark, "video", f"{work}/video.db")
-    tables = catalog.register_json_folders(spark, files, f"{work}/raw", db, "reddit", None)
-    if not tables:
-        return spark.createDataFrame([], "table_name string, rows bigint")
-    counts = [spark.table(t).groupBy().count().select(F.lit(t.split(".")[-1]).alias("table_name"), F.col("count").alias("rows")) for t in tables.values()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    tables = catalog.register_json_folders(spark, files, f"{work}/raw", db, "reddit", _schema_rows(discover_schema(spark, data_dir)))
+    out = spark.createDataFrame([], "table_name string, rows bigint")
+    for t in tables.values():
+        out = out.unionByName(spark.table(t).agg(F.lit(t.split(".")[-1]).alias("table_name"), F.count(F.lit(1)).alias("rows")))
     return out
 
 
@@ -312,11 +309,11 @@ SELECT v.file_id, v.valid,
 FROM v LEFT JOIN n USING (file_id) LEFT JOIN u USING (file_id)
 """
 
-REGISTER_TABLE_SQL = """
-SELECT 'reddit' || lower(split_part(path, '/', 1)) AS table_name, count(*) AS rows
-FROM (SELECT path, UNNEST(json_extract(body, '$[*]')) AS e FROM landing_files
-      WHERE json_valid(body) AND json_type(body) = 'ARRAY')
-WHERE json_type(e) = 'OBJECT' GROUP BY 1
+REGISTER_TABLE_SQL = f"""
+WITH {_ELEMENTS_SQL}
+SELECT 'reddit' || lower(split_part(path, '/', 1)) AS table_name,
+       sum((SELECT count(*) FROM obj WHERE obj.file_id = f.file_id))::BIGINT AS rows
+FROM landing_files f GROUP BY 1
 """
 
 CONVERT_TO_PARQUET_SQL = """
