@@ -5,17 +5,16 @@ Two strategies, chosen by what the caller needs:
 * :func:`top_n` keeps a small number of rows per group.  Spark plans a
   ``WindowGroupLimit`` before the shuffle, so every task ships at most ``n``
   rows per group and a hot group costs no more than a cold one.
-* :func:`row_numbers` numbers *every* row of each group.  A window partitioned
-  by the group would put a hot group (a topic with a third of all posts) into
-  one task.  Groups above a row threshold are therefore range-partitioned on
-  (group, order) — which splits them across many tasks — numbered inside
-  each partition, and shifted by the counts of the preceding partitions (a
-  table of at most partitions x groups rows).  Groups below the threshold
-  keep the plain window, whose per-group sort fits in one task.
+* :func:`row_numbers` numbers *every* row of each group.  A window partitioned by the group would
+  put a hot group (a topic with a third of all posts) into one task.  The rows are therefore
+  range-partitioned on (group, order), numbered inside each partition, and shifted by the counts
+  of the preceding partitions (a table of at most one row per group and partition it reaches).
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,19 +32,27 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-# Groups with more rows than this are numbered through range partitioning;
-# smaller groups are numbered by a window, whose sort fits in one task.
-HOT_GROUP_ROWS = 4_000_000
+def in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """The rows in ranges of (group, order), each range in its own partition.
 
+    Adds ``_part``, the number of the range, and ``_local``, the row's place in it.  The rows are
+    checkpointed, so every use sees the same ranges even after a retry.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*[F.col(g) for g in group], *order]
+    place = F.col("_place")
+    ranged = df.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols).withColumn("_place", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_part", F.shiftright(place, _LOCAL_BITS)).withColumn("_local", place.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    return cut_lineage(ranged.drop("_place"))
 
-def hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> list:
-    """Group keys with more than ``hot_rows`` rows.
 
-    At most ``rows / hot_rows`` keys can qualify, so the list is bounded by
-    the data size over the threshold.
-    """
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    return [tuple(r[g] for g in group) for r in counts.where(F.col("_n") > hot_rows).select(*group).collect()]
+def join_ranges(rows: DataFrame, ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Attach what is known of each (group, range); a null key is a key like any other."""
+    keys = [*group, "_part"]
+    ranges = ranges.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(ranges, same).drop(*[f"_of_{k}" for k in keys])
 
 
 def row_numbers(
@@ -55,89 +62,20 @@ def row_numbers(
     out: str = "row_number",
     partitions: int | None = None,
     total: str | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """1-based row number of every row within its group, skew-safe.
+    """1-based row number of every row within its group, whatever the group's size.
 
     ``order`` must be a total order within the group (end it with a unique
     column).  With ``total`` the group's row count is added as that column.
-    Groups above ``hot_rows`` rows are numbered by :func:`ranged_row_numbers`;
-    the rest by a window partitioned by the group.
-    """
-    # The input is read twice (group sizes, then numbering): materialise it once.
-    df = cut_lineage(df)
-    hot = hot_groups(df, group, hot_rows)
-    if not hot:
-        return _window_row_numbers(df, group, order, out, total)
-    cold, warm = split_hot(df, group, hot)
-    return _window_row_numbers(cold, group, order, out, total).unionByName(
-        ranged_row_numbers(warm, group, order, out, partitions, total)
-    )
-
-
-def split_hot(df: DataFrame, group: Sequence[str], hot: list) -> tuple[DataFrame, DataFrame]:
-    """``(rows of ordinary groups, rows of hot groups)``; a null key is a key like any other."""
-    keys = df.sparkSession.createDataFrame(hot, df.select(*group).schema)
-    keys = keys.select(*[F.col(g).alias(f"_hot_{g}") for g in group])
-    cond = None
-    for g in group:
-        c = F.col(g).eqNullSafe(F.col(f"_hot_{g}"))
-        cond = c if cond is None else cond & c
-    cold = df.join(keys, cond, "left_anti")
-    warm = df.join(keys, cond, "left_semi")
-    return cold, warm
-
-
-def _window_row_numbers(df: DataFrame, group, order, out: str, total: str | None) -> DataFrame:
-    w = Window.partitionBy(*group).orderBy(*order)
-    df = df.withColumn(out, F.row_number().over(w))
-    if total:
-        df = df.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*group)))
-    return df
-
-
-def ranged_row_numbers(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    out: str = "row_number",
-    partitions: int | None = None,
-    total: str | None = None,
-) -> DataFrame:
-    """Row numbers for groups too large for one task.
-
-    The rows are range-partitioned on (group, order), which splits a hot
-    group across many tasks, numbered inside each partition, and shifted by
-    the counts of the preceding partitions of the same group.  The numbered
-    rows are checkpointed before the partition counts are taken, so both uses
-    see the same partitioning even after a retry.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(partitions, *group_cols, *order).sortWithinPartitions(*group_cols, *order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    tagged = cut_lineage(tagged)
-    stats = tagged.groupBy(*group, "_part").agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    extra = []
+    rows = in_ranges(df, group, order, partitions)
+    ranges = rows.groupBy(*group, "_part").agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if total:
-        stats = stats.withColumn(total, F.sum("_n").over(Window.partitionBy(*group)))
-        extra = [total]
-    stats = stats.select(*[F.col(g).alias(f"_s_{g}") for g in group], F.col("_part").alias("_s_part"),
-                         "_start", "_offset", *extra)
-    cond = F.col("_part") == F.col("_s_part")
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{g}"))
-    numbered = tagged.join(stats, cond).drop(*[f"_s_{g}" for g in group], "_s_part")
-    return numbered.withColumn(out, F.col("_local") - F.col("_start") + F.col("_offset") + 1).drop(
-        "_mid", "_part", "_local", "_start", "_offset"
-    )
+        ranges = ranges.withColumn(total, F.sum("_n").over(Window.partitionBy(*group)))
+    numbered = join_ranges(rows, ranges.drop("_n"), group)
+    return numbered.withColumn(out, F.col("_local") - F.col("_start") + F.col("_offset") + 1).drop("_part", "_local", "_start", "_offset")
 
 
 def pages(numbered: DataFrame, row_number: str, page_size: int) -> DataFrame:

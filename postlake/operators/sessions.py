@@ -1,14 +1,9 @@
 """Sessions: runs of events per key separated by gaps longer than a threshold.
 
-Keys are split by size.  Ordinary keys use windows (the previous event by
-``lag``, session ids by a running count of starts), sorted per key in one
-task.  Keys holding more events than ``hot_rows`` never go to one task:
-their events are numbered with the range-partitioned
-:func:`postlake.operators.ranking.ranged_row_numbers`; a session starts
-where the gap to the previous event (joined on ``(key, number - 1)``)
-exceeds the threshold, and each start is paired with the next start
-(numbered the same way) to find where its session ends.  Those joins are
-equi-joins on ``(key, number)``, which spread a hot key over all tasks.
+The events are put in ranges of (key, time), so a key with very many events is spread over many
+tasks.  Each range finds its own sessions by ``lag``; where a key goes on in the next range, the
+last session of the one and the first of the other are joined if the gap between them is short.
+Only one row per key and range is needed to tell.
 """
 
 from __future__ import annotations
@@ -16,46 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.config import cut_lineage
-from postlake.operators.ranking import HOT_GROUP_ROWS, hot_groups, ranged_row_numbers, split_hot
+from postlake.operators.ranking import in_ranges, join_ranges
 
 
-def _window_sessions(events: DataFrame, key: str, time: str, tie: str, gap: float) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(time, tie)
-    prev = F.lag(time).over(w)
-    flagged = events.withColumn("_start", (prev.isNull() | (F.col(time) - prev > gap)).cast("int"))
-    sid = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.withColumn("_sid", sid).groupBy(key, "_sid").agg(
-        F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events")
-    ).drop("_sid")
-
-
-def _ranged_sessions(events: DataFrame, key: str, time: str, tie: str, gap: float) -> DataFrame:
-    n = ranged_row_numbers(events.select(key, time, tie), [key], [F.col(time), F.col(tie)], "_rn", total="_total")
-    prev = n.select(F.col(key).alias("_pk"), (F.col("_rn") + 1).alias("_prn"), F.col(time).alias("_prev"))
-    flagged = n.join(prev, F.col(key).eqNullSafe(F.col("_pk")) & (F.col("_rn") == F.col("_prn")), "left")
-    starts = flagged.where(F.col("_prev").isNull() | (F.col(time) - F.col("_prev") > gap)).select(
-        key, F.col("_rn").alias("_start_rn"), F.col(time).alias("session_start"), "_total"
-    )
-    k = ranged_row_numbers(starts, [key], [F.col("_start_rn")], "_k")
-    nxt = k.select(F.col(key).alias("_nk"), (F.col("_k") - 1).alias("_nkk"), F.col("_start_rn").alias("_next_rn"))
-    spans = k.join(nxt, F.col(key).eqNullSafe(F.col("_nk")) & (F.col("_k") == F.col("_nkk")), "left").select(
-        key, "_start_rn", "session_start", F.coalesce(F.col("_next_rn") - 1, F.col("_total")).alias("_end_rn")
-    )
-    ends = n.select(F.col(key).alias("_ek"), F.col("_rn").alias("_end_rn2"), F.col(time).alias("session_end"))
-    out = spans.join(ends, F.col(key).eqNullSafe(F.col("_ek")) & (F.col("_end_rn") == F.col("_end_rn2")))
-    return out.select(key, "session_start", "session_end", (F.col("_end_rn") - F.col("_start_rn") + 1).alias("events"))
-
-
-def sessions(events: DataFrame, key: str, time: str, tie: str, gap: float, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def sessions(events: DataFrame, key: str, time: str, tie: str, gap: float, partitions: int | None = None) -> DataFrame:
     """``(key, session_start, session_end, events)`` for gaps over ``gap``.
 
     ``time`` is numeric (e.g. epoch seconds); ``tie`` makes the order total.
     Equal times share a session (a gap of zero never splits).
     """
-    events = cut_lineage(events.select(key, time, tie))
-    hot = hot_groups(events, [key], hot_rows)
-    if not hot:
-        return _window_sessions(events, key, time, tie, gap)
-    cold, warm = split_hot(events, [key], hot)
-    return _window_sessions(cold, key, time, tie, gap).unionByName(_ranged_sessions(warm, key, time, tie, gap))
+    rows = in_ranges(events.select(key, time, tie), [key], [F.col(time), F.col(tie)], partitions)
+    in_range = Window.partitionBy(key, "_part").orderBy("_local")
+    starts = F.coalesce(F.col(time) - F.lag(time).over(in_range) > gap, F.lit(True)).cast("long")
+    rows = rows.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_range))
+    parts = rows.groupBy(key, "_part", "_session").agg(
+        F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events")
+    )
+
+    ranges = parts.groupBy(key, "_part").agg(
+        F.min("session_start").alias("_first"), F.max("session_end").alias("_last"), F.max("_session").alias("_n")
+    )
+    by_range = Window.partitionBy(key).orderBy("_part")
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(by_range) <= gap, F.lit(False)).cast("long")
+    ranges = ranges.withColumn("_goes_on", goes_on)
+    # Sessions of earlier ranges, less one for each that goes on in the next range.
+    before = F.sum(F.col("_n") - F.col("_goes_on")).over(by_range) - F.col("_n")
+    parts = join_ranges(parts, ranges.select(key, "_part", before.alias("_before")), [key])
+    return parts.groupBy(key, (F.col("_session") + F.col("_before")).alias("_id")).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    ).drop("_id")
