@@ -57,7 +57,29 @@ def follow_parents(edges: DataFrame) -> DataFrame:
     ``edges``: ``(node, next)``, one parent per node.  The walk from a node
     follows parents until a node without one (the root), or until a node
     repeats, which then is the root.  ``hops`` counts the links followed.
+
+    Each node keeps one link, which every round makes twice as long.  On every chain that has an
+    end some node gets there in each round, so when none does, the nodes left run into cycles;
+    only those are walked node by node.
     """
+    links = cut_lineage(edges.select("node", F.col("next").alias("root"), F.lit(1).alias("hops"), F.lit(False).alias("ended")))
+    left, before = links.count(), None
+    while left and left != before:
+        further = links.select(F.col("node").alias("root"), F.col("root").alias("_root"), F.col("hops").alias("_hops"), F.col("ended").alias("_ended"))
+        longer = links.where(~F.col("ended")).join(further, "root", "left").select(
+            "node", F.coalesce("_root", "root").alias("root"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.coalesce("_ended", F.lit(True)).alias("ended"),
+        )
+        links = cut_lineage(links.where("ended").unionByName(longer))
+        left, before = links.where(~F.col("ended")).count(), left
+    found = links.where("ended").select("node", "root", "hops")
+    if not left:
+        return found
+    return found.unionByName(_into_cycles(edges.join(links.where(~F.col("ended")).select("node"), "node", "left_semi")))
+
+
+def _into_cycles(edges: DataFrame) -> DataFrame:
+    """Where each walk first meets a node again, and the links followed until then."""
     starts = edges.select(F.col("node").alias("start"), F.col("node"))
     reached = walk(starts, edges)
     deepest = reached.groupBy("start").agg(F.max(F.struct("depth", "node")).alias("_d"))

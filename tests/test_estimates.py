@@ -135,3 +135,11 @@ def test_crosspost_cycle(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("x", "y")], "node string, next string")
     got = {(r.node, r.root, r.hops) for r in chains.follow_parents(edges).collect()}
     assert got == {("a", "b", 3), ("b", "b", 2), ("c", "c", 2), ("x", "y", 1)}
+
+
+def test_long_crosspost_chain(spark):
+    from postlake.operators import chains
+
+    edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(37)], "node string, next string")
+    got = {(r.node, r.root, r.hops) for r in chains.follow_parents(edges).collect()}
+    assert got == {(str(i), "37", 37 - i) for i in range(37)}
