@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlake.config import new_work_dir
 from postlake.operators import schemas
