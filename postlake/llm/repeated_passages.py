@@ -1,8 +1,9 @@
-"""Remove passages that stand in several documents, sentence by sentence.
+"""Remove passages that stand in several documents.
 
-Every run of consecutive sentences is hashed.  Of runs that occur more than once in the
-whole corpus the first is kept, in order of document id and position; the sentences of
-all others are removed.  Runs overlap, so a longer passage is covered run by run.
+From every sentence a run goes on until it has enough sentences and words, and is hashed
+by its words.  Of runs that occur more than once in the whole corpus the first is kept, in
+order of document id and position; the sentences of all others are removed.  Runs overlap,
+so a longer passage is covered run by run.
 """
 
 from __future__ import annotations
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.config import cut_lineage, read_table
-from postlake.llm.words import SPACED_WORDS, Block, blocks, byte_set, runs_of
+from postlake.llm.words import SPACED_WORDS, Block, blocks, byte_set, stretches_of
 
-#: Sentences in a run, and the fewest words that make it a passage and no mere phrase.
+#: Fewest sentences in a run, and the fewest words that make it a passage and no mere phrase.
 RUN_SENTENCES = 2
 RUN_WORDS = 10
 _CLOSING = byte_set(b".!?")
 
 
 def sentences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and number of words of every sentence of the block.
+    """Start and end of every word of the block, and the number of the first word of every sentence.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break.
     """
@@ -35,29 +36,45 @@ def sentences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = block.text_of(starts)
     closes = _CLOSING[block.data[ends - 1]]
     closes[:-1] |= (lines[starts[1:]] != lines[starts[:-1]]) | (text[1:] != text[:-1])
-    closes[-1] = True
-    last = np.flatnonzero(closes)
-    first = np.append(0, last[:-1] + 1)
-    return starts[first], ends[last], last - first + 1
+    return starts, ends, np.append(0, np.flatnonzero(closes[:-1]) + 1)
+
+
+def sentence_runs(first: np.ndarray, text: np.ndarray, run_sentences: int, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest run from each sentence that is long enough and stays in its text."""
+    edges = np.append(first, len(text))
+    to = np.maximum(np.arange(len(first)) + run_sentences, np.searchsorted(edges, first + run_words))
+    fits = np.flatnonzero(to < len(edges))
+    start, end = first[fits], edges[to[fits]]
+    whole = text[start] == text[end - 1]
+    return start[whole], end[whole]
 
 
 def passages(docs: DataFrame, run_sentences: int, run_words: int) -> DataFrame:
-    """(hash, doc_id, row_key, sentence) of every run, the number of its first sentence counted from 0."""
+    """(hash, doc_id, row_key, span) of every run; the span is its first word, counted from 0, times 2**32, plus its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
-                starts, ends, n_words = sentences(block)
+                starts, ends, first = sentences(block)
                 text = block.text_of(starts)
-                hashes = runs_of(block.span_hashes(starts, ends), run_sentences)
-                words = np.append(0, np.cumsum(n_words))
-                at = np.arange(len(hashes))
-                at = at[(text[at] == text[at + run_sentences - 1]) & (words[at + run_sentences] - words[at] >= run_words)]
-                own = at - np.searchsorted(text, text[at])
-                rows = pa.array(text[at] + block.first)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(own, pa.int32())], ["hash", "doc_id", "row_key", "sentence"])
+                start, end = sentence_runs(first, text, run_sentences, run_words)
+                hashes = stretches_of(block.span_hashes(starts, ends), start, end)
+                own = start - np.searchsorted(text, text[start])
+                rows = pa.array(text[start] + block.first)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array((own << 32) + end - start)], ["hash", "doc_id", "row_key", "span"])
+
+    return docs.mapInArrow(run, "hash long, doc_id long, row_key long, span long")
+
 
-    return docs.mapInArrow(run, "hash long, doc_id long, row_key long, sentence int")
+def without_words(text: bytes, starts: np.ndarray, spans: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """``text`` without the words of the spans and the white space after them, and which words are gone."""
+    change = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(change, spans >> 32, 1)
+    np.add.at(change, (spans >> 32) + (spans & 0xFFFFFFFF), -1)
+    gone = np.cumsum(change[:-1]) > 0
+    flips = np.flatnonzero(np.diff(gone, prepend=False))
+    cuts = [0, *starts[flips].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])), gone
 
 
 def without_repeated_passages(
@@ -71,31 +88,29 @@ def without_repeated_passages(
     ids, text = docs[id_col].cast("long"), docs[text_col].cast("string")
     rows = docs.select(ids.alias("doc_id"), F.xxhash64(ids, text).alias("row_key"), text.alias("text"))
     runs = passages(rows, run_sentences, run_words)
-    place = F.struct("doc_id", "row_key", "sentence")
+    place = F.struct("doc_id", "row_key", "span")
     repeated = cut_lineage(runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("hash", "first"))
     later = runs.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy(F.col("row_key").alias("covered_key")).agg(F.collect_set("sentence").alias("runs"))
+    covered = later.groupBy(F.col("row_key").alias("covered_key")).agg(F.collect_set("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, runs = batch.column(1), batch.column(2)
+            texts, spans = batch.column(1), batch.column(2)
             for block in blocks(texts):
-                starts, _, _ = sentences(block)
-                first = np.searchsorted(block.text_of(starts), np.arange(len(block) + 1))
+                starts, _, first = sentences(block)
+                limits = np.arange(len(block) + 1)
+                word, sentence = (np.searchsorted(block.text_of(at), limits) for at in (starts, starts[first]))
                 removed, out = np.zeros(len(block), np.int64), texts[block.first : block.last].to_pylist()
                 for i in range(len(block)):
-                    if (found := runs[block.first + i]).is_valid:
-                        own = starts[first[i] : first[i + 1]]
-                        drop = np.zeros(len(own) + run_sentences, bool)
-                        for k in range(run_sentences):
-                            drop[found.values.to_numpy() + k] = True
-                        drop, edges = drop[: len(own)], np.append(own, block.offsets[i + 1])
-                        pieces = [block.data[a:b].tobytes() for a, b, gone in zip(edges, edges[1:], drop) if not gone]
-                        removed[i], out[i] = drop.sum(), (block.data[block.offsets[i] : edges[0]].tobytes() + b"".join(pieces)).decode()
-                yield pa.RecordBatch.from_arrays([batch.column(0)[block.first : block.last], pa.array(np.diff(first), pa.int64()), pa.array(removed), pa.array(out, pa.string())], ["doc_id", "n_sentences", "n_removed", "text"])
+                    if (found := spans[block.first + i]).is_valid:
+                        lo, hi = block.offsets[i : i + 2]
+                        left, gone = without_words(block.data[lo:hi].tobytes(), starts[word[i] : word[i + 1]] - lo, found.values.to_numpy())
+                        removed[i] = np.logical_or.reduceat(gone, first[sentence[i] : sentence[i + 1]] - word[i]).sum()
+                        out[i] = left.decode()
+                yield pa.RecordBatch.from_arrays([batch.column(0)[block.first : block.last], pa.array(np.diff(sentence), pa.int64()), pa.array(removed), pa.array(out, pa.string())], ["doc_id", "n_sentences", "n_removed", "text"])
 
     found = rows.join(covered, F.col("row_key") == F.col("covered_key"), "left")
-    return found.select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, n_sentences long, n_removed long, text string")
+    return found.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_sentences long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,14 @@ def runs_of(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
+def stretches_of(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the entries from each ``first`` up to, not including, its ``last``."""
+    powers, inverse = _grown_powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mixed((sums[last] - sums[first]) * inverse[first])
+
+
 @dataclass
 class Block:
     """Texts ``first`` to ``last`` of a column; ``offsets[i]`` is where text i starts in ``data``."""

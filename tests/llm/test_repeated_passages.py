@@ -44,3 +44,10 @@ def test_rows_without_id_and_with_one_id(spark):
     df = spark.createDataFrame([(None, P), (7, "Something else stands here. " + P), (7, "Another text under the same id, left alone. It stays.")], "doc_id long, text string")
     assert sorted((r.n_removed, r.doc_id or 0) for r in without_repeated_passages(df).collect()) == [(0, 0), (0, 7), (3, 7)]
     assert without_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_passage_of_short_sentences(spark):
+    short = " ".join(f"Word{i}!" for i in range(30))  # made-up text
+    df = spark.createDataFrame([(1, f"{short} One end."), (2, f"Another start. {short} Other end.")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in without_repeated_passages(df).collect()}
+    assert got == {1: (0, f"{short} One end."), 2: (30, "Another start. Other end.")}
