@@ -4,6 +4,11 @@ From every sentence a run goes on until it has enough sentences and words, and i
 by its words.  Of runs that occur more than once in the whole corpus the first is kept, in
 order of document id and position; the sentences of all others are removed.  Runs overlap,
 so a longer passage is covered run by run.
+
+A shared passage can lack whole sentences, so windows of a fixed number of words are compared
+too.  Of all windows that start at neighbouring words the one with the least hash is taken,
+wherever it stands: every passage of ``PASSAGE_WORDS`` words holds a window that is taken in
+all its copies.  Windows that an earlier document has are removed word by word.
 """
 
 from __future__ import annotations
@@ -21,6 +26,10 @@ from postlake.llm.words import SPACED_WORDS, Block, blocks, byte_set, stretches_
 #: Fewest sentences in a run, and the fewest words that make it a passage and no mere phrase.
 RUN_SENTENCES = 2
 RUN_WORDS = 10
+#: Words of a passage that is found wherever it starts and ends, and of the windows compared for
+#: it.  Windows taken from one passage leave no gap, as they start at most their own length apart.
+PASSAGE_WORDS = 50
+WINDOW_WORDS = 26
 _CLOSING = byte_set(b".!?")
 
 
@@ -49,8 +58,32 @@ def sentence_runs(first: np.ndarray, text: np.ndarray, run_sentences: int, run_w
     return start[whole], end[whole]
 
 
+def _over_runs(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """``pick``, a minimum or maximum, of every run of ``length`` consecutive values."""
+    size = 1
+    while 2 * size <= length:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: len(values) - (length - size)], values[length - size :])
+
+
+def windows(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """First words of the windows taken, given the hash and the text of every word."""
+    if len(words) < PASSAGE_WORDS:
+        return np.empty(0, np.int64)
+    at = np.arange(len(words) - WINDOW_WORDS + 1)
+    hashes = stretches_of(words, at, at + WINDOW_WORDS)
+    near = PASSAGE_WORDS - WINDOW_WORDS + 1
+    least = _over_runs(np.minimum, hashes, near)
+    least[text[: len(least)] != text[PASSAGE_WORDS - 1 :]] = 0
+    return np.flatnonzero(_over_runs(np.maximum, np.pad(least, near - 1), near) == hashes)
+
+
 def passages(docs: DataFrame, run_sentences: int, run_words: int) -> DataFrame:
-    """(hash, doc_id, row_key, span) of every run; the span is its first word, counted from 0, times 2**32, plus its words."""
+    """(hash, doc_id, row_key, span) of every run and window; hashes of runs are even, those of windows odd.
+
+    The span is the first word, counted from 0, times 2**32, plus the number of words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +91,11 @@ def passages(docs: DataFrame, run_sentences: int, run_words: int) -> DataFrame:
                 starts, ends, first = sentences(block)
                 text = block.text_of(starts)
                 start, end = sentence_runs(first, text, run_sentences, run_words)
-                hashes = stretches_of(block.span_hashes(starts, ends), start, end)
+                words = block.span_hashes(starts, ends)
+                taken = windows(words, text)
+                is_window = np.repeat(np.array([0, 1], np.uint64), [len(start), len(taken)])
+                start, end = np.append(start, taken), np.append(end, taken + WINDOW_WORDS)
+                hashes = stretches_of(words, start, end) & ~np.uint64(1) | is_window
                 own = start - np.searchsorted(text, text[start])
                 rows = pa.array(text[start] + block.first)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array((own << 32) + end - start)], ["hash", "doc_id", "row_key", "span"])
@@ -82,6 +119,7 @@ def without_repeated_passages(
 ) -> DataFrame:
     """(doc_id, n_sentences, n_removed, text) for every row of ``docs``.
 
+    ``n_removed`` counts the sentences that are removed as a whole or in part.
     A text without sentences stays as it is, null included.  Rows equal in id and text
     count as one and are treated alike; rows without an id come first in order.
     """
@@ -89,8 +127,11 @@ def without_repeated_passages(
     rows = docs.select(ids.alias("doc_id"), F.xxhash64(ids, text).alias("row_key"), text.alias("text"))
     runs = passages(rows, run_sentences, run_words)
     place = F.struct("doc_id", "row_key", "span")
-    repeated = cut_lineage(runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("hash", "first"))
-    later = runs.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
+    # A window that repeats within one document only is no passage of another.
+    differ = lambda a, b: F.when(F.col("hash") % 2 == 0, ~a.eqNullSafe(b)).otherwise(a["row_key"] != b["row_key"])
+    ends = runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = cut_lineage(ends.where(differ(F.col("first"), F.col("last"))).select("hash", "first"))
+    later = runs.join(repeated, "hash").where(differ(place, F.col("first")))
     covered = later.groupBy(F.col("row_key").alias("covered_key")).agg(F.collect_set("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

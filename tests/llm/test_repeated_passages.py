@@ -1,3 +1,4 @@
+import random
 import re
 
 from postlake.llm.repeated_passages import without_repeated_passages
@@ -51,3 +52,16 @@ def test_passage_of_short_sentences(spark):
     df = spark.createDataFrame([(1, f"{short} One end."), (2, f"Another start. {short} Other end.")], "doc_id long, text string")
     got = {r.doc_id: (r.n_removed, r.text) for r in without_repeated_passages(df).collect()}
     assert got == {1: (0, f"{short} One end."), 2: (30, "Another start. Other end.")}
+
+
+def test_no_passage_of_fifty_words_stays_in_two_texts(spark):
+    rng = random.Random(3)  # made-up words without any sentence end
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = [words(50 + i) for i in range(40)]
+    docs = [(i, " ".join(words(i) + s + words(7))) for i, s in enumerate(shared)] + [(100 + i, " ".join(words(60 - i) + s + words(i))) for i, s in enumerate(shared)]
+    got = {r.doc_id: r.text for r in without_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, s in enumerate(shared):
+        assert got[i] == docs[i][1]
+        left = got[100 + i].split()
+        assert len(left) <= 60 + len(s) - 26 and left[: 60 - i] == docs[40 + i][1].split()[: 60 - i]
+        assert not any(" ".join(left[k : k + 50]) in got[i] for k in range(len(left) - 49))
