@@ -1,8 +1,8 @@
 """Language-model scores of documents by stupid backoff.
 
-A word is scored by how often it follows the word before it, relative to how often that
-word occurs; if the pair is unknown, by a discounted share of the word alone.  Counts
-come from all other documents, so no text vouches for itself.
+A word is scored by how often it follows the two words before it, relative to how often
+those occur; if the triple is unknown, by a discounted score after one word, and then by a
+share of the word alone.  Counts come from all other documents, so no text vouches for itself.
 
 The counts are relational: documents are grouped into blocks, each block sends every
 different n-gram once, with its count, to the table part that the n-gram's hash names;
@@ -24,7 +24,7 @@ from zstandard import compress, decompress
 from postlake.config import new_work_dir, read_table
 from postlake.llm.words import blocks, plain_words, runs_of
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Text in a block of documents, and different n-grams in a part of the count table.
 TEXT_BYTES = 4 << 20

@@ -45,3 +45,9 @@ def test_rows_without_id_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None)], "doc_id long, text string")
     assert sorted((r.n_words, r.n_unknown) for r in backoff_scores(df).collect()) == [(0, 0), (2, 0), (2, 0)]
     assert backoff_scores(df.limit(0)).count() == 0
+
+
+def test_known_pairs_in_unknown_order_score_lower(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    scores = [r.score for r in backoff_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert scores[4] < scores[0]
