@@ -2,9 +2,10 @@
 
 Repetitive text compresses far better than prose of its length, and encoded or
 random text hardly at all.  Each text is compressed with zstandard as a whole
-and in chunks of fixed size; the size ratios must lie in a band that depends on
-the length.  A text whose whole ratio is normal can still hold a long repetitive
-or random stretch: then too large a share of its chunks lies outside their band.
+and in chunks, the last of which ends with the text; the size ratios must lie in a
+band that depends on the length.  A text whose whole ratio is normal can still hold a
+long repetitive or random stretch: then too large a share of its chunks lies outside
+their band, wherever the stretch stands.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ MAX_REPEAT_PERCENT = 30
 #: (bytes from, least ratio, largest ratio) of original to compressed size.  Longer texts
 #: share more with themselves; texts under the first length are too short to judge.
 TEXT_BANDS = ((200, 1.05, 3.2), (1_000, 1.25, 3.6), (4_000, 1.4, 4.2), (16_000, 1.5, 5.0), (64_000, 1.5, 5.6))
-CHUNK_BYTES = 4_096
-CHUNK_BAND = (1.3, 4.2)
-#: A text fails if more than this share of its full chunks lies outside the chunk band.
+#: (bytes from, bytes of a chunk, least ratio, largest ratio).  Shorter texts have smaller chunks,
+#: so that a stretch fills some of them; shorter chunks compress less.
+CHUNK_BANDS = ((256, 256, 1.15, 2.6), (2_048, 512, 1.25, 3.0), (4_096, 1_024, 1.3, 3.4), (16_384, 4_096, 1.3, 4.2))
+#: A text fails if more than this share of its chunks lies outside the chunk band.
 MAX_ODD_CHUNKS = 0.25
 
 RESULT = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, text_ratio double, odd_chunks double, kept boolean"
@@ -73,19 +75,29 @@ def word_counts(block: Block) -> dict[str, np.ndarray]:
     return out
 
 
+def band_of(bands: tuple[tuple, ...], n_bytes: int) -> tuple | None:
+    """The last band that texts of this length reach, without its first entry."""
+    return next((band[1:] for band in reversed(bands) if n_bytes >= band[0]), None)
+
+
 def compression_ratios(data: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[float, np.ndarray]:
-    """Original over compressed size of a whole text and of each of its full chunks."""
+    """Original over compressed size of a whole text and of each of its chunks."""
     view = memoryview(data)
     ratio = lambda part: len(part) / len(compressor.compress(part))
-    chunks = [ratio(view[at : at + CHUNK_BYTES]) for at in range(0, len(view) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    return (ratio(view) if len(view) else 1.0), np.array(chunks)
+    if not (band := band_of(CHUNK_BANDS, len(view))):
+        return (ratio(view) if len(view) else 1.0), np.empty(0)
+    size, last = band[0], len(view) - band[0]
+    return ratio(view), np.array([ratio(view[at : at + size]) for at in [*range(0, last, size), last]])
 
 
 def in_band(n_bytes: int, text_ratio: float, chunk_ratios: np.ndarray) -> tuple[bool, float]:
     """Whether the ratios are normal for the length, and the share of chunks outside their band."""
-    odd = float(np.mean((chunk_ratios < CHUNK_BAND[0]) | (chunk_ratios > CHUNK_BAND[1]))) if len(chunk_ratios) else 0.0
-    bands = [band for band in TEXT_BANDS if n_bytes >= band[0]]
-    return (not bands or bands[-1][1] <= text_ratio <= bands[-1][2]) and odd <= MAX_ODD_CHUNKS, odd
+    odd = 0.0
+    if len(chunk_ratios):
+        _, least, largest = band_of(CHUNK_BANDS, n_bytes)
+        odd = float(np.mean((chunk_ratios < least) | (chunk_ratios > largest)))
+    band = band_of(TEXT_BANDS, n_bytes)
+    return (not band or band[0] <= text_ratio <= band[1]) and odd <= MAX_ODD_CHUNKS, odd
 
 
 def judged(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -47,3 +48,11 @@ def test_keep_good_keeps_rows_whole(spark):
     docs = spark.createDataFrame([(*r, 1.5) for r in DOCS], "n_words long, text string, kept double")
     assert {(r.n_words, r.kept) for r in keep_good(docs).collect()} >= {(1, 1.5), (None, 1.5)}
     assert keep_good(docs).columns == docs.columns and keep_good(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_prose, n_noise", [(8_192, 4_000), (4_096, 4_000), (2_000, 1_500), (600, 500)])
+def test_noise_counts_wherever_it_stands(spark, n_prose, n_noise):
+    noise = base64.b85encode(_rng.randbytes(n_noise)).decode()[:n_noise]  # made-up encoded bytes
+    prose = PROSE[:n_prose]
+    docs = [(1, f"{prose} {noise}"), (2, f"{noise} {prose}"), (3, prose)]
+    assert {r.doc_id: r.kept for r in quality_rules(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == {1: False, 2: False, 3: True}
