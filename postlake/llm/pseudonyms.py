@@ -31,7 +31,10 @@ YEAR_FIRST = r"(?<![\w.\-/])\d{4}([\-/.])\d{2}\1\d{2}(?![\w\-/])"
 YEAR_LAST = r"(?<![\w.\-/])\d{1,2}([\-/.])\d{1,2}\1\d{4}(?![\w\-/])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SOCIAL = r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])"
-CARD = r"(?<![\w+\-])\d(?:[ \-]?\d){12,18}(?![\w\-])"
+#: A card does not go on into a date or address after it, nor start with a short number before it.
+_NO_CARD = r"\d{1,2}[/.]\d|\d{4}[/.]\d\d[/.]\d\d|\d{1,3}\.\d{1,3}\.\d"
+_WHOLE_CARD = r"(?:\d{13,19}|\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?![\w\-])"
+CARD = rf"(?<![\w+\-])(?!\d{{1,3}} {_WHOLE_CARD})\d(?:(?:[ \-](?!{_NO_CARD}))?\d){{12,18}}(?![\w\-])"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}|(?<![\w+.\-])(?:\(\d{3}\) ?|\d{3}[.\-])\d{3}[.\-]\d{4})(?![\w])"
 
 #: 1900-01-01 to 2099-12-31 are 17 * 4297 days.
@@ -98,10 +101,22 @@ def _refilled(template: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: F.call_function("luhn_check", F.concat(body, c.cast("string"))))
-    return F.when(F.call_function("luhn_check", digits), _refilled(value, F.concat(body, F.element_at(check, 1).cast("string"))))
+    """The longest start of ``value`` that is a valid card gets a pseudonym; other numbers after it stay."""
+
+    def is_card(length: Column) -> Column:
+        digits = _digits(F.substr(value, F.lit(1), length))
+        ends = ~F.substr(value, length, F.lit(2)).rlike(r"^(?:\D|\d\d)")
+        return ends & (F.length(digits) >= 13) & F.call_function("luhn_check", digits)
+
+    def replaced(length: Column) -> Column:
+        card = F.substr(value, F.lit(1), length)
+        digits = _digits(card)
+        body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: F.call_function("luhn_check", F.concat(body, c.cast("string"))))
+        return F.concat(_refilled(card, F.concat(body, F.element_at(check, 1).cast("string"))), F.substr(value, length + 1))
+
+    lengths = F.filter(F.sequence(F.length(value), F.lit(13), F.lit(-1)), is_card)
+    return F.get(F.transform(F.slice(lengths, 1, 1), replaced), F.lit(0))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -164,7 +179,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(YEAR_LAST), _date(value, key, year_first=False))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(SOCIAL), _social(value, key))
-        .when(whole(CARD) & F.call_function("luhn_check", _digits(value)), _card(value, key))
+        .when(whole(CARD), _card(value, key))
         .when(whole(PHONE), _phone(value, key)),
         value,
     )

@@ -57,3 +57,11 @@ def test_rows_and_other_columns_stay(spark):
     got = with_pseudonyms(df, key=KEY)
     assert got.columns == df.columns and got.count() == 3 and got.where("value = '10.0.0.1' AND text <> value").count() == 2
     assert with_pseudonyms(df.limit(0)).count() == 0
+
+
+def test_card_beside_other_numbers(spark):
+    # Made-up cards, an expiry date, security codes and a date.
+    cards = ["4929 3483 8514 6306", "4929348385146306"]
+    for card, new in zip(cards, texts(spark, *cards)):
+        assert texts(spark, f"{card} 12/27", f"{card} 124", f"{card} 12 27", f"12 {card}", f"{card} 12 {card}") == [f"{new} 12/27", f"{new} 124", f"{new} 12 27", f"12 {new}", f"{new} 12 {new}"]
+        assert texts(spark, f"{card} 28/02/2021", f"{card} 10.20.30.40") == [f"{new} {other}" for other in texts(spark, "28/02/2021", "10.20.30.40")]
