@@ -25,6 +25,8 @@ BUCKETS = 1 << 16
 LETTER_RUNS = (2, 3)
 #: Texts of each language used for training, chosen by a hash of their ids.
 TRAINING_TEXTS = 400
+#: Languages learned at most, the most frequent ones.
+LANGUAGES = 500
 UNKNOWN = "und"
 #: Languages by family, as ISO 639-1 codes.  A language that is not listed is a family of its own.
 FAMILIES = {
@@ -150,10 +152,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     """Train on at most ``limit`` texts of each language; rows without text or language and held-out rows teach nothing."""
     rows = docs.select(docs[id_col].cast("string").alias("id"), docs[text_col].cast("string").alias("text"), docs[lang_col].cast("string").alias("language"))
     rows = rows.where(F.col("text").isNotNull() & F.col("language").isNotNull() & ~F.coalesce(held_out(F.col("id")), F.lit(False)))
-    # A first draw by hash leaves about twice the texts needed, however many rows a language has.
-    sizes = rows.groupBy("language").agg(F.count("*").alias("size"))
+    # A first draw by hash leaves about twice the texts needed, however many rows a language has,
+    # so only these are shuffled.
+    sizes = rows.groupBy("language").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "language").limit(LANGUAGES)
     order = F.xxhash64("id", F.lit(11))
-    drawn = rows.join(sizes, "language").where(F.pmod(order, F.lit(1 << 30)) <= F.lit((2 * limit + 40) * float(1 << 30)) / F.col("size"))
+    drawn = rows.join(F.broadcast(sizes), "language").where(F.pmod(order, F.lit(1 << 30)) <= F.lit((2 * limit + 40) * float(1 << 30)) / F.col("size"))
     numbered = drawn.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(order, "id", "text")))
 
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
