@@ -25,7 +25,7 @@ KEY_CONF = "postlake.pseudonym.key"
 ROUNDS = 8
 
 _MAIL_NAME = r"[\p{L}\p{N}._%+\-]"
-MAIL = rf"(?<!{_MAIL_NAME}){_MAIL_NAME}++@[\p{{L}}\p{{N}}\-]++(?:\.[\p{{L}}\p{{N}}\-]++)+"
+MAIL = rf"(?<!{_MAIL_NAME}){_MAIL_NAME}++@[\p{{L}}\p{{N}}\-]++(?:\.[\p{{L}}\p{{N}}\-]++)++"
 SECRET = r"\b[0-9a-fA-F]{32,}+\b"
 YEAR_FIRST = r"(?<![\w.\-/])\d{4}([\-/.])\d{2}\1\d{2}(?![\w\-/])"
 YEAR_LAST = r"(?<![\w.\-/])\d{1,2}([\-/.])\d{1,2}\1\d{4}(?![\w\-/])"

@@ -181,6 +181,20 @@ def links(fps: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     return dealt.repartition("turn", "front").sortWithinPartitions("turn", "front").mapInArrow(join, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, fp, component_id, root) for every row; rows of one group have one root."""
+    rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
+    known = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")))
+    groups = components(links(known.select("fp"), max_distance))
+    # Only fingerprints of several documents need a look-up; all others name themselves.
+    rooted = known.join(groups, known["fp"] == groups["node"], "left").select("fp", "least", "n", F.coalesce("root", "fp").alias("root"), F.col("root").isNotNull().alias("linked"))
+    named = rooted.where("linked").groupBy("root").agg(F.min("least").alias("component_id"))
+    shared = rooted.where("linked").join(named, "root").select("fp", "component_id", "root").unionByName(
+        rooted.where("NOT linked AND n > 1").select("fp", F.col("least").alias("component_id"), "root")
+    )
+    return rows.join(cut_lineage(shared), "fp", "left").select("doc_id", "fp", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -190,28 +204,30 @@ def near_duplicates(
     have fingerprint zero and are linked with each other.  Rows that repeat an id each keep
     their own fingerprint and group.  A null id never names a group that has other ids.
     """
-    rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
-    known = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")))
-    groups = components(links(known.select("fp"), max_distance))
-    # Only fingerprints of several documents need a look-up; all others name themselves.
-    rooted = known.join(groups, known["fp"] == groups["node"], "left").select("fp", "least", "n", F.coalesce("root", "fp").alias("root"), F.col("root").isNotNull().alias("linked"))
-    named = rooted.where("linked").groupBy("root").agg(F.min("least").alias("component_id"))
-    shared = rooted.where("linked").join(named, "root").select("fp", "component_id").unionByName(
-        rooted.where("NOT linked AND n > 1").select("fp", F.col("least").alias("component_id"))
-    )
-    return rows.join(cut_lineage(shared), "fp", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    found = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id names its near-duplicate group, with all their columns.
+    """One row of ``docs`` for each near-duplicate group, with all its columns: the one with the least id.
 
-    A repeated row stays as often as it came.  A row without an id stays, as nothing
-    tells it from its copies.
+    Rows that repeat an id are told apart by their texts, so each of their groups keeps a row.
+    A row without an id stays, as nothing tells it from its copies.
     """
-    dropped = near_duplicates(docs, id_col, text_col, shingle_words, max_distance).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col].cast("long") == dropped["dropped_id"], "left_anti")
+    found = _grouped(docs, id_col, text_col, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    by_id = found.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("least"))
+    by_id = cut_lineage(by_id.where("rows > 1 OR _id <> least"))
+    key = docs[id_col].cast("long")
+    kept = docs.join(by_id.select("_id"), key == F.col("_id"), "left_anti")
+    repeated = by_id.where("rows > 1").select("_id")
+    if repeated.isEmpty():
+        return kept
+    # Only the rows of repeated ids get a number, and their fingerprints once more.
+    again = cut_lineage(docs.join(repeated, key == F.col("_id"), "left_semi").withColumn("_row", F.monotonically_increasing_id()))
+    owners = fingerprints(again, "_row", text_col, shingle_words).select(F.col("doc_id").alias("_row"), "fp").join(again.select("_row", again[id_col].cast("long").alias("_id")), "_row")
+    naming = found.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), "fp", "root").join(repeated, "_id", "left_semi").distinct()
+    first = owners.join(naming, ["_id", "fp"]).groupBy("root").agg(F.min("_row").alias("_row"))
+    return kept.unionByName(again.join(first.select("_row"), "_row", "left_semi").drop("_row"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,9 @@ def test_card_beside_other_numbers(spark):
     for card, new in zip(cards, texts(spark, *cards)):
         assert texts(spark, f"{card} 12/27", f"{card} 124", f"{card} 12 27", f"12 {card}", f"{card} 12 {card}") == [f"{new} 12/27", f"{new} 124", f"{new} 12 27", f"12 {new}", f"{new} 12 {new}"]
         assert texts(spark, f"{card} 28/02/2021", f"{card} 10.20.30.40") == [f"{new} {other}" for other in texts(spark, "28/02/2021", "10.20.30.40")]
+
+
+def test_long_repetitive_texts(spark):
+    parts = [("c.", 20_000), ("f0.", 20_000), ("a-.", 20_000), ("1-", 2_000), ("4 ", 500), ("+1 ", 2_000), ("(1) ", 2_000), ("12/", 2_000)]
+    for new in texts(spark, *("see a@b.de." + part * n + "c" for part, n in parts)):
+        assert re.match(r"see u[0-9a-f]{12}@b\.de", new)

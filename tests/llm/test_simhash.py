@@ -66,6 +66,16 @@ def test_rows_without_id_and_empty_table(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows, stay", [
+    ([(3, "A"), (5, "A"), (5, "B"), (7, "B")], [(3, "A"), (5, "B")]),
+    ([(3, "A"), (3, "B"), (5, "A"), (7, "B"), (3, "A")], [(3, "A"), (3, "B")]),
+    ([(4, "A"), (4, "A"), (2, "B"), (9, None)], [(2, "B"), (4, "A"), (9, None)]),
+])
+def test_each_group_keeps_a_row_when_ids_repeat(spark, rows, stay):
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    assert sorted(map(tuple, one_of_each_group(df).collect()), key=str) == sorted(stay, key=str)
+
+
 def test_components_of_a_path_and_a_star(spark):
     pairs = [(i + 1, i) for i in range(40)] + [(100 + i, 99) for i in range(30)]
     got = {r.node: r.root for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
