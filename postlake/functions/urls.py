@@ -28,8 +28,10 @@ def set_query_param(url: Column, name: str, value: Column) -> Column:
 
     An existing parameter keeps its place and only its value changes; else
     ``&name=value`` is appended (``?name=value`` when the URL has no query).
-    Every other parameter, its order and its escaping stay as they were.
+    Every other parameter, its order and its escaping stay as they were, as does a ``#fragment``.
     """
+    fragment = F.regexp_extract(url, "(?s)#.*$", 0)
+    url = F.regexp_extract(url, "^[^#]*", 0)
     has_query = F.instr(url, "?") > 0
     base = F.regexp_extract(url, r"^([^?]*)", 1)
     query = F.regexp_extract(url, r"^[^?]*\?(.*)$", 1)
@@ -39,9 +41,10 @@ def set_query_param(url: Column, name: str, value: Column) -> Column:
 
     present = F.exists(params, is_name)
     replaced = F.transform(params, lambda p: F.when(is_name(p), F.concat(F.lit(f"{name}="), value)).otherwise(p))
-    return (
+    changed = (
         F.when(~has_query, F.concat(url, F.lit(f"?{name}="), value))
         .when(present, F.concat(base, F.lit("?"), F.array_join(replaced, "&")))
         .when(query == "", F.concat(url, F.lit(f"{name}="), value))
         .otherwise(F.concat(url, F.lit(f"&{name}="), value))
     )
+    return F.concat(changed, fragment)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlake.config import cut_lineage, new_work_dir, read_table, use_utc
 from postlake.functions import times
 from postlake.operators import schemas
-from postlake.operators.mapping import load_mapping
+from postlake.operators.mapping import load_mapping, member_path
 from postlake.sources import catalog, landing
 from postlake.sinks.files import exists
 
@@ -31,12 +31,11 @@ def read_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = _files(spark, data_dir)
     work = new_work_dir(spark, "read_json_batches")
-    if landing.land_files(files, f"{work}/landing") == 0:
-        return spark.createDataFrame([], "file_id bigint, topic string, element_index int, name string")
-    read = landing.read_landed_files(spark, f"{work}/landing")
-    landing.quarantine(read).write.mode("append").parquet(f"{work}/quarantine")
-    recs = landing.records(read)
-    return recs.select("file_id", "topic", "element_index", "name")
+    landing.land_files(files, f"{work}/landing")
+    found = landing.read_landed_elements(spark, f"{work}/landing")
+    aside = F.when(F.col("element_index").isNull(), "invalid_json").when(F.col("name").isNull(), "no_name")
+    found.select("file_id", "element_index", aside.alias("reason")).where("reason IS NOT NULL").write.parquet(f"{work}/quarantine")
+    return found.where("element_index IS NOT NULL").select("file_id", "topic", "element_index", "name")
 
 
 def quarantine_bad_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +79,6 @@ def combine_compatible(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, group_no int, field_count int")
 
 
-def combine_frames(frames: list[DataFrame]) -> DataFrame:
-    """Present compatible datasets as one table (missing columns become null)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields added, deprecated or retyped between a first discovery and a re-discovery.
 
@@ -190,10 +181,11 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = schemas.discover(landing.members(recs), [])
     fields = {r.field: r.type for r in merged.collect()}
     spark_types = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string", "null": "string"}
-    names = catalog.unique_names(fields, taken=["topic", "day"])
+    # The post's name keeps its column name, whatever other fields there are.
+    names = {"name": "name"} | catalog.unique_names(fields.keys() - {"name"}, taken=["name", "topic", "day"])
     cols = []
     for f, t in sorted(fields.items()):
-        path = f"$['{f}']" if "'" not in f else f'$["{f}"]'
+        path = member_path(f)
         if t in spark_types:
             cols.append(F.try_variant_get(F.col("rec"), path, spark_types[t]).alias(names[f]))
         else:

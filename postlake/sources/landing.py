@@ -7,8 +7,7 @@ three steps, all JVM-side:
 1. the body as ``array<string>``: one raw JSON text per element, or null when
    the body is not a JSON array (invalid or truncated files are quarantined);
 2. each element as a VARIANT record, from which mapped fields are read;
-3. for schema work, each element as ``map<string, variant>`` (member kinds)
-   and ``map<string, string>`` (member text, which tells ``1`` from ``1.0``).
+3. for schema work, each record is exploded into its members.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.json import only_value
 from postlake.sinks.files import COLON_SAFE_READ, relative_path, write_named_files
+from postlake.sources.json_arrays import read_json_arrays
 from postlake.streaming.sources import ANY_AGE
 
 
@@ -46,6 +46,21 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return landed_file_columns(raw, root)
 
 
+def read_landed_elements(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of the landed files: ``file_id``, ``topic``, ``element_index``, ``rec`` and ``name``.
+
+    Files of any size are read in pieces.  A file that is not one JSON array gives a row without index.
+    """
+    found = read_json_arrays(spark, root)
+    rec = F.try_parse_json("text")
+    return found.select(
+        F.regexp_extract("path", r"/(\d+)_[^/]*$", 1).cast("bigint").alias("file_id"),
+        F.substring_index("path", "/", 1).alias("topic"),
+        F.col("element_index").cast("int").alias("element_index"),
+        F.when(F.schema_of_variant(rec).startswith("OBJECT"), rec).alias("rec"),
+    ).withColumn("name", F.try_variant_get("rec", "$.name", "string"))
+
+
 def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed files as a stream, oldest first; same columns as :func:`read_landed_files`."""
     reader = spark.readStream.options(**COLON_SAFE_READ).option("wholetext", True).option("latestFirst", False)
@@ -85,20 +100,24 @@ def with_elements(files: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("elements", F.when(F.col("_array").isNotNull(), elements)).withColumn("valid", F.col("elements").isNotNull()).drop("_array")
 
 
-def records(files: DataFrame, body: str = "body") -> DataFrame:
+def records(files: DataFrame, body: str = "body", with_text: bool = False) -> DataFrame:
     """One row per element of every valid body.
 
-    Adds ``element_index`` (0-based), ``rec_text`` (the element as JSON text),
-    ``rec`` (VARIANT; null unless the element is an object) and ``name``.
+    Adds ``element_index`` (0-based), ``rec`` (VARIANT; null unless the element is an object),
+    ``name`` and, on request, ``rec_text``, the element as it was written.
     """
-    parsed = with_elements(files, body).where(F.col("valid"))
     keep = [c for c in files.columns if c not in (body, "elements", "valid")]
-    rows = parsed.select(*keep, F.posexplode("elements").alias("element_index", "_element"))
-    rec = F.when(F.col("_element.is_object"), F.try_parse_json(F.col("_element.text")))
-    rows = rows.withColumn("rec_text", F.col("_element.text")).withColumn("rec", rec).drop("_element")
-    return rows.withColumn("element_index", F.col("element_index").cast("int")).withColumn(
-        "name", F.try_variant_get(F.col("rec"), "$.name", "string")
-    )
+    # The outer form keeps Spark from parsing every body once more to filter out empty arrays.
+    if with_text or "elements" in files.columns:
+        rows = with_elements(files, body).select(*keep, F.posexplode_outer("elements").alias("element_index", "_element"))
+        rows = rows.withColumn("rec_text", F.col("_element.text"))
+        rows = rows.withColumn("rec", F.when(F.col("_element.is_object"), F.try_parse_json("rec_text"))).drop("_element")
+    else:
+        elements = F.try_variant_get(only_value(files, F.col(body)), "$", "array<variant>")
+        rows = files.select(*keep, F.posexplode_outer(elements).alias("element_index", "rec"))
+        rows = rows.withColumn("rec", F.when(F.schema_of_variant("rec").startswith("OBJECT"), F.col("rec")))
+    rows = rows.where(F.col("element_index").isNotNull()).withColumn("element_index", F.col("element_index").cast("int"))
+    return rows.withColumn("name", F.try_variant_get(F.col("rec"), "$.name", "string"))
 
 
 def quarantine(files: DataFrame, body: str = "body") -> DataFrame:
@@ -118,30 +137,26 @@ def quarantine(files: DataFrame, body: str = "body") -> DataFrame:
     return bad_files.unionByName(nameless)
 
 
+MEMBERS_SQL = "SELECT r.*, m.key AS field, m.value AS value FROM {recs} r, LATERAL variant_explode(r.rec) m"
+
+
 def members(recs: DataFrame) -> DataFrame:
-    """One row per top-level member of every object record.
+    """One row per top-level member of every object record; a member that is repeated counts once.
 
-    ``field`` (case kept), ``kind``: one of ``null, boolean, string, object,
-    array, integer, fraction`` — numbers are split by how they were written.
+    ``field`` (case kept), ``value`` (VARIANT) and ``kind``: one of ``null, boolean, string,
+    object, array, integer, fraction``.  A number is a fraction if it was written with a
+    fraction or an exponent.
     """
-    as_variant = F.from_json(F.col("rec_text"), "map<string,variant>")
-    as_text = F.from_json(F.col("rec_text"), "map<string,string>")
-    rows = recs.where(F.col("rec").isNotNull()).select(
-        *[c for c in recs.columns if c not in ("rec", "rec_text")],
-        as_variant.alias("_mv"), as_text.alias("_ms"),
-    )
-    rows = rows.select("*", F.explode(F.map_keys("_mv")).alias("field"))
-    vtype = F.upper(F.schema_of_variant(F.col("_mv")[F.col("field")]))
-    text = F.col("_ms")[F.col("field")]
-    numeric = vtype.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    rows = recs.sparkSession.sql(MEMBERS_SQL, recs=recs.drop("rec_text"))
+    vtype = F.upper(F.schema_of_variant("value"))
     kind = (
         F.when(vtype == "VOID", "null")
         .when(vtype == "BOOLEAN", "boolean")
-        .when(vtype == "STRING", "string")
         .when(vtype.startswith("OBJECT"), "object")
         .when(vtype.startswith("ARRAY"), "array")
-        .when(numeric & text.rlike(r"^-?[0-9]+$"), "integer")
-        .when(numeric, "fraction")
+        # Whole numbers beyond the range of bigint are held as decimals of 19 digits and more.
+        .when(vtype.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23][0-9]),0\))"), "integer")
+        .when(vtype.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "fraction")
         .otherwise("string")
     )
-    return rows.withColumn("kind", kind).drop("_mv", "_ms")
+    return rows.withColumn("kind", kind).drop("rec")

@@ -1,7 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
-from postlake.plans import landing
+from postlake.config import new_work_dir
+from postlake.functions.urls import set_query_param
+from postlake.plans import landing, tables
 from tests.oracle import assert_matches_sql
+from tests.test_catalog import landed
 
 CASES = [
     ("read_json_batches", landing.read_json_batches, landing.READ_JSON_BATCHES_SQL),
@@ -20,3 +24,25 @@ def test_matches_sql(spark, name, job, sql, scale):
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(job(spark, d), d, sql)
+
+
+def test_repeated_members_and_names_beside_name(spark):
+    folder = landed(spark, "test_members", [("a_b/1", 0, '[{"x": 1, "x": 2, "name": "p", "Name": "q"}, {"name": "r", "Name": "q"}]'), ("a-b/2", 0, '[{"name": "s"}]')])
+    assert {(r.dataset, r.field): r.records for r in landing.discover_schema(spark, folder).collect()}["a_b", "x"] == 1
+    assert sorted((r.topic, r.records, r.names) for r in landing.convert_to_parquet(spark, folder).collect()) == [("a-b", 1, 1), ("a_b", 2, 2)]
+    assert sorted(map(tuple, landing.register_table(spark, folder).collect())) == [("reddita_b", 1), ("reddita_b_2", 2)]
+
+
+def test_parameters_go_before_a_fragment(spark):
+    urls = ["https://a.example/x?q=1&after=b#top", "https://a.example/x#top?after=c", "https://a.example/x?q=1"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in df.select(set_query_param(df["url"], "after", F.lit("t3_z"))).collect()] == [
+        "https://a.example/x?q=1&after=t3_z#top", "https://a.example/x?after=t3_z#top?after=c", "https://a.example/x?q=1&after=t3_z",
+    ]
+
+
+def test_exported_names_keep_line_breaks(spark):
+    folder = new_work_dir(spark, "test_export")
+    rows = [("a\nb", "news"), ('c"', "news"), (None, "news"), ("d", "films")]
+    spark.createDataFrame(rows, "name string, subreddit string").write.parquet(f"{folder}/stored_posts.parquet")
+    assert sorted(r.name for r in tables.export_query(spark, folder).collect()) == ["a\nb", 'c"']
