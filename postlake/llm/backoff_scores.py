@@ -13,9 +13,11 @@ block and summed for each document.  A frequent n-gram costs one entry for each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,15 @@ from zstandard import compress, decompress
 
 from postlake.config import new_work_dir, read_table
 from postlake.llm.words import blocks, plain_words, runs_of
+from postlake.sinks.files import filesystem
 
 ORDER = 3
 BACKOFF = 0.4
 #: Text in a block of documents, and different n-grams in a part of the count table.
 TEXT_BYTES = 4 << 20
 PART_NGRAMS = 2_000_000
+#: Bits of an n-gram's hash beyond those that number all n-grams: two of 16 million may be taken for one.
+SPARE_BITS = 24
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -60,22 +65,26 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block long, ids array<long>, n_words long, lengths binary, vocabulary binary, words binary")
 
 
-def _ngrams(lengths: bytes, vocabulary: bytes, words: bytes, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """For each word its document, and for each n up to ``order`` the n-grams and where each ends."""
+def _ngrams(lengths: bytes, vocabulary: bytes, words: bytes, order: int, hash_bits: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """For each word its document, and for each n up to ``order`` the n-grams and where each ends.
+
+    Hashes keep their first ``hash_bits`` bits: the others, all zero, take no room when packed.
+    """
+    kept = np.uint64((1 << 64) - (1 << (64 - hash_bits)))
     doc = np.repeat(np.arange(len(lengths) // 4), np.frombuffer(lengths, np.uint32))
     hashes = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(decompress(words), np.uint32)]
     grams, ends = [], []
     for n in range(1, order + 1):
         runs = runs_of(hashes, n)
         at = np.flatnonzero(doc[: len(runs)] == doc[n - 1 :]) if len(runs) else np.empty(0, int)
-        grams.append(runs[at] + np.uint64(n))
+        grams.append((runs[at] + np.uint64(n * 0x9E3779B97F4A7C15 % (1 << 64))) & kept)
         ends.append(at + n - 1)
     return doc, grams, ends
 
 
-def _score_block(row: dict, totals: np.ndarray, corpus_words: int, order: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
+def _score_block(row: dict, totals: np.ndarray, corpus_words: int, order: int, hash_bits: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
     """Sum of log10 scores and number of unknown words of each document of a block."""
-    doc, grams, ends = _ngrams(row["lengths"], row["vocabulary"], row["words"], order)
+    doc, grams, ends = _ngrams(row["lengths"], row["vocabulary"], row["words"], order, hash_bits)
     known = np.unique(np.concatenate(grams))
     elsewhere = np.zeros((order + 1, len(doc)))  # count in other documents of the n-gram that ends at each word
     for n, (gram, end) in enumerate(zip(grams, ends), 1):
@@ -104,20 +113,23 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "word-blocks")
-    word_blocks(docs.select(docs[id_col].cast("long"), docs[text_col].cast("string"))).write.option("compression", "zstd").parquet(folder)
+    # One block is one row group, so that a single block can be read back later.
+    writer = word_blocks(docs.select(docs[id_col].cast("long"), docs[text_col].cast("string"))).write
+    writer.options(**{"compression": "zstd", "parquet.block.row.count.limit": "1"}).parquet(folder)
     table = spark.read.parquet(folder)
     corpus_words = table.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     part_bits = max(1, (order * corpus_words // PART_NGRAMS).bit_length())
+    hash_bits = min(64, (order * corpus_words).bit_length() + SPARE_BITS)
     limits = np.arange(1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams, counts = np.unique(np.concatenate(_ngrams(row["lengths"], row["vocabulary"], row["words"], order)[1]), return_counts=True)
+                grams, counts = np.unique(np.concatenate(_ngrams(row["lengths"], row["vocabulary"], row["words"], order, hash_bits)[1]), return_counts=True)
                 cuts = np.searchsorted(grams, limits).tolist() + [len(grams)]
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"]], "grams": [_packed(grams[a:b])], "counts": [counts[a:b].astype(np.uint32).tobytes()]}, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())]))
+                    if a < b or (part == 0 and not len(grams)):  # a block without words asks for nothing, once
+                        yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"]], "file": [row["file"]], "grams": [_packed(grams[a:b])], "counts": [counts[a:b].astype(np.uint32).tobytes()]}, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("file", pa.string()), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     def count(rows: pa.Table) -> pa.Table:
         grams = [_unpacked(x.as_buffer()) for x in rows.column("grams")]
@@ -125,20 +137,22 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, counts).astype(np.int64)[at]
         answers = np.split(totals, np.cumsum([len(x) for x in grams])[:-1])
-        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "totals": pa.array(map(compress, answers), pa.binary())})
+        return pa.table({"block": rows.column("block"), "file": rows.column("file"), "part": rows.column("part"), "totals": pa.array(map(compress, answers), pa.binary())})
 
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
+    def add_up(answers: pa.Table) -> pa.Table:
+        number, (fs, path) = answers.column("block")[0].as_py(), filesystem(unquote(answers.column("file")[0].as_py()))
+        row = pq.read_table(path, filesystem=fs, filters=[("block", "=", number)]).to_pylist()[0]
         parts = answers.sort_by("part").column("totals")
-        totals = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(decompress(x.as_buffer()), np.int64) for x in parts)])
+        totals = np.concatenate([np.frombuffer(decompress(x.as_buffer()), np.int64) for x in parts])
         lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
-        scores, unknown = _score_block(row, totals, corpus_words, order, backoff)
+        scores, unknown = _score_block(row, totals, corpus_words, order, hash_bits, backoff)
         means = pa.array(scores / np.maximum(lengths, 1), mask=lengths == 0)
         return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n_words": lengths, "n_unknown": unknown, "score": means})
 
-    asked = table.select("block", "lengths", "vocabulary", "words").mapInArrow(ask, "part int, block long, grams binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(count, "block long, part int, totals binary")
-    return table.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(add_up, "doc_id long, n_words long, n_unknown long, score double")
+    asked = table.select("block", F.col("_metadata.file_path").alias("file"), "lengths", "vocabulary", "words").mapInArrow(ask, "part int, block long, file string, grams binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(count, "block long, file string, part int, totals binary")
+    # Only the answers are shuffled back; a block's words are read where they lie.
+    return answered.groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, n_unknown long, score double")
 
 
 def document_backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
