@@ -11,6 +11,7 @@ from postlake.operators import chains
 from postlake.operators.stages import append_batches as union_batches
 from postlake.operators.stages import apply_item_stages as run_stages
 from postlake.sources import listings, quote_pages
+from postlake.sources.html_records import Field, extract_records
 
 ALLOWED_HOST = "www.example.com"
 MAX_DEPTH = 100
@@ -346,3 +347,20 @@ def apply_item_stages(spark: SparkSession, data_dir: str, stages=None) -> DataFr
     items = quote_pages.extract_quotes(html)
     out = run_stages(items, stages if stages is not None else QUOTE_ITEM_STAGES)
     return out.select("page_id", "quote_index", "text", "author", "text_chars")
+
+
+# --------------------------------------------------------------------------
+# Records of HTML pages by selectors.
+
+QUOTE_CONTAINER = "div.quote"
+QUOTE_FIELDS: dict[str, Field] = {
+    "text": "span.text",
+    "author": "span > small.author",
+    "author_url": ("span > a", "href"),
+    "tag": "div.tags a.tag",
+}
+
+
+def extract_html_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts, authors with their links, and tags of all quotes on the captured pages."""
+    return extract_records(read_table(spark, data_dir, "html_pages"), QUOTE_CONTAINER, QUOTE_FIELDS)

@@ -4,7 +4,8 @@ import pytest
 
 from postlake.functions import html
 from postlake.functions.selectors import Selector, read_records
-from postlake.sources.html_records import QUOTE_CONTAINER, QUOTE_FIELDS, extract_html_records, extract_records
+from postlake.plans.pages import QUOTE_CONTAINER, QUOTE_FIELDS, extract_html_records
+from postlake.sources.html_records import extract_records
 
 
 def values(page, container, *selectors):
