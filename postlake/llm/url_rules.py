@@ -93,7 +93,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     urls = pages.select(pages[id_col].cast("long").alias("id"), host.alias("host"), path.alias("path"))
     urls = urls.select(reversed_host(F.col("host")).alias("key"), F.xxhash64("id", "path").alias("spread"), "id", "host", "path")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(map(tuple, urls.select("key", "spread").orderBy(F.xxhash64("spread")).limit(SAMPLE_PER_PART * parts).collect()))
+    # A share of the hashes that gives about the same number of URLs whatever the table's size.
+    one_in = max(1, pages.count() // (SAMPLE_PER_PART * parts))
+    drawn = urls.where(F.pmod(F.xxhash64("spread"), F.lit(one_in)) == 0).select("key", "spread").distinct()
+    sample = sorted(map(tuple, drawn.collect()))
     cuts = sorted({sample[i * len(sample) // parts] for i in range(1, parts)}) if sample else []
 
     def place_urls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
