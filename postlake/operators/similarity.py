@@ -39,7 +39,8 @@ def near_duplicates(
 ) -> DataFrame:
     """Pairs ``(group, key_a < key_b, similarity)`` with Jaccard at least ``threshold``."""
     docs = docs.where(F.size(tokens) >= min_tokens).withColumn("_set", F.array_sort(F.col(tokens)))
-    docs = cut_lineage(docs.withColumn("_sid", F.xxhash64(F.col(group), F.array_join("_set", "\u0001"))))
+    # Equal digests stand for equal sets, so this one must not collide.
+    docs = cut_lineage(docs.withColumn("_sid", F.unhex(F.sha2(F.array_join("_set", "\u0001"), 256))))
     sets = docs.select(group, "_sid", "_set").dropDuplicates([group, "_sid"])
     n = bands * rows
     sig = sets.select(group, "_sid", F.transform(
@@ -61,7 +62,7 @@ def near_duplicates(
     ka = docs.select(group, F.col("_sid").alias("_a"), F.col(key).alias("k1"))
     kb = docs.select(group, F.col("_sid").alias("_b"), F.col(key).alias("k2"))
     across = verified.join(ka, [group, "_a"]).join(kb, [group, "_b"]).select(group, "k1", "k2", "similarity")
-    same = ka.join(kb.withColumnRenamed("_b", "_a"), [group, "_a"]).where(F.col("k1") != F.col("k2")).select(
+    same = ka.join(kb.withColumnRenamed("_b", "_a"), [group, "_a"]).where(F.col("k1") < F.col("k2")).select(
         group, "k1", "k2", F.lit(1.0).alias("similarity")
     )
     both = across.unionByName(same)

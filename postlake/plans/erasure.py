@@ -39,9 +39,11 @@ SELECT layer, source_id, count(*) FILTER (WHERE gone) AS removed, count(*) FILTE
 FROM hit GROUP BY layer, source_id HAVING bool_or(gone)
 """
 
-# A CSV record with its line end; a quoted field may hold line breaks, and doubled quotes
-# read as two quoted parts.
-CSV_RECORD = r'(?:[^"\n]++|"[^"]*+")++(?:\n|$)'
+# A CSV record with its line end.  Only a quote that begins a field opens a quoted one, which may
+# hold line breaks; any other quote is text.  Records and blank lines together are the whole text;
+# blank lines before the header belong to it.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+CSV_RECORD = rf'(?!\z)(?:\A\n++)?{CSV_FIELD}(?:,{CSV_FIELD})*+(?:\n|\z)'
 
 
 def _is(author: str, column: str = "author_fullname") -> Column:
@@ -69,7 +71,7 @@ def _export_records(exports: DataFrame) -> DataFrame:
     """Adds ``items``: each record's text and name; the first is the header."""
     fields = F.from_csv("text", F.lit("row string, id string, name string"), {"escape": '"', "mode": "PERMISSIVE"})
     lines = exports.select("export_id", F.posexplode(F.regexp_extract_all("body", F.lit(CSV_RECORD), F.lit(0))).alias("at", "text"))
-    return lines.where("at > 0").select("export_id", "at", fields["name"].alias("name"))
+    return lines.where((F.col("at") > 0) & (F.col("text") != "\n")).select("export_id", "at", fields["name"].alias("name"))
 
 
 def _mark(rows: DataFrame, names: DataFrame, by_author: Column) -> DataFrame:

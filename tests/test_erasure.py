@@ -39,6 +39,20 @@ def test_a_second_run_finds_nothing_and_the_rest_stays(spark, sf001):
                 assert len(left) == lost[layer, key][1] + 1 and all(r in list(csv.reader(io.StringIO(body))) for r in left)
 
 
+def test_export_text_that_stays_is_unchanged(spark):
+    # Made-up export: stray quotes, blank lines, a quoted line break, no line end after the last record.
+    obs = spark.createDataFrame([("t3_a", "t2_x"), ("t3_c", "t2_x")], "name string, author_fullname string")
+    landed = spark.createDataFrame([], "file_id long, path string, body string")
+    stored = spark.createDataFrame([], "name string, author_fullname string")
+    lines = ['\n,id,name,title\n', '0,b,t3_b,5" disk\n', '1,a,t3_a,6" disk\n', "\n", '2,c,t3_c,"x\n""y"""\n', '3,d,t3_d,"x\n,t3_a"\n', "\n", '4,e,t3_e,7" disk']
+    exports = spark.createDataFrame([(7, "".join(lines)), (8, "\n\n")], "export_id long, body string")
+    out = new_work_dir(spark, "test_erasure")
+    lost = erasure.erase(obs, landed, stored, exports, "t2_x", out).collect()
+    assert list(map(tuple, lost)) == [("export", 7, 2, 3)]
+    bodies = {r.export_id: r.body for r in spark.read.parquet(f"{out}/summary_exports.parquet").collect()}
+    assert bodies == {7: "".join(lines[k] for k in (0, 1, 3, 5, 6, 7)), 8: "\n\n"}
+
+
 def test_made_up_records(spark):
     # Made-up records: numbers, plain strings and nulls beside posts, a quoted line break, an unreadable file.
     obs = spark.createDataFrame([("t3_a", "t2_x"), (None, "t2_x"), ("t3_b", "t2_y")], "name string, author_fullname string")
