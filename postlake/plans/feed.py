@@ -82,6 +82,9 @@ def summarize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.summarize_posts(rows, keep=["obs_id"])
 
 
+DROP_FIELDS_SQL = "SELECT * EXCLUDE (subreddit, author) FROM observations"
+
+
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posts without the subreddit and author attributes, every row kept."""
     (obs,) = _tables(spark, data_dir, "observations")

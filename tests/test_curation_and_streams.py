@@ -81,6 +81,17 @@ def test_watermarked_dedup_never_repeats_within_a_day(spark, scale):
             assert b - a >= dt.timedelta(hours=24)
 
 
+def test_dedup_remembers_names_after_a_restart(spark):
+    # Made-up rows: the second run meets names of the first one, a repeated new one and a null.
+    work = new_work_dir(spark, "test_dedup_restart")
+    for names in (["t3_a", "t3_b", "t3_a"], ["t3_b", "t3_c", "t3_c", None], []):
+        spark.createDataFrame([(n,) for n in names], "name string").write.mode("append").parquet(f"{work}/in")
+        stream = dedup.stream_dedup(spark.readStream.schema("name string").parquet(f"{work}/in"))
+        writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{work}/out").awaitTermination()
+    assert sorted(r.name for r in spark.read.parquet(f"{work}/out").collect()) == ["t3_a", "t3_b", "t3_c"]
+
+
 def test_rows_behind_the_watermark_are_counted(spark):
     # Made-up rows in three batches; the second batch moves the watermark past the third one's row.
     work = new_work_dir(spark, "test_late_rows")

@@ -25,3 +25,13 @@ CASES = [
 def test_matches_sql(spark, name, job, sql, scale):
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(job(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_drop_fields_keeps_all_else(spark, scale):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    raw, kept = spark.read.parquet(f"{d}/observations.parquet"), feed.drop_fields(spark, d)
+    assert kept.columns == [c for c in raw.columns if c not in ("subreddit", "author")]
+    nested = ["gildings", "all_awardings"]
+    assert_matches_sql(kept.drop(*nested), d, f"SELECT * EXCLUDE ({', '.join(nested)}) FROM ({feed.DROP_FIELDS_SQL})")
+    assert sorted(map(repr, kept.select("obs_id", *nested).collect())) == sorted(map(repr, raw.select("obs_id", *nested).collect()))
