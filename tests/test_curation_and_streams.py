@@ -143,6 +143,33 @@ def test_watermarked_dedup_state_on_made_up_rows(spark):
     assert list(out["obs_id"]) == [1, 3]
 
 
+def test_watermarked_dedup_keeps_the_names_of_a_group_apart(spark):
+    # Made-up rows: two names in one call each have a span of their own.
+    from types import SimpleNamespace
+    import pandas as pd
+
+    t0 = pd.Timestamp("2026-01-01")
+    rows = pd.DataFrame({"name": ["a", "b", "a", "b"], "received_at": [t0 + pd.Timedelta(hours=h) for h in (0, 1, 24, 24)], "obs_id": [1, 2, 3, 4]})
+    state = SimpleNamespace(exists=False, hasTimedOut=False, update=lambda v: None, setTimeoutTimestamp=lambda t: None)
+    out = pd.concat(list(dedup._remember_for(24 * 3600)((0,), iter([rows]), state)))
+    assert list(out["obs_id"]) == [1, 2, 3]
+
+
+def test_watermarked_dedup_remembers_names_between_batches(spark, monkeypatch):
+    # Made-up rows, all in one group of names: b comes again too early, a both too early and in time.
+    monkeypatch.setattr(dedup, "NAME_GROUPS", 1)
+    work = new_work_dir(spark, "test_remembered_names")
+    schema = "name string, received_at timestamp, obs_id long"
+    batches = [[("a", 0, 1), ("b", 9, 2)], [("a", 10, 3), ("c", 20, 4)], [("a", 30, 5), ("b", 32, 6)], [("b", 60, 7)], [("a", 61, 8), ("b", 62, 9)]]
+    for rows in batches:
+        made = [(name, dt.datetime(2026, 1, 5) + dt.timedelta(hours=hours), obs_id) for name, hours, obs_id in rows]
+        spark.createDataFrame(made, schema).write.mode("append").parquet(f"{work}/in")
+        out = dedup.stream_dedup_watermarked(spark.readStream.schema(schema).parquet(f"{work}/in"))
+        writer = out.writeStream.option("checkpointLocation", f"{work}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{work}/out").awaitTermination()
+    assert {r.obs_id for r in spark.read.parquet(f"{work}/out").collect()} == {1, 2, 4, 5, 7, 8}
+
+
 # ---------------------------------------------------------------------------
 # Schema discovery, grouping and evolution.
 
