@@ -8,6 +8,7 @@ import pytest
 from postlake.config import new_work_dir
 from postlake.operators import schemas
 from postlake.plans import curation, landing, streams
+from postlake.sources import landing as sources_landing
 from postlake.streaming import arrival, dedup
 from tests.oracle import assert_matches_sql, duck, spark_rows
 
@@ -170,6 +171,30 @@ def test_watermarked_dedup_remembers_names_between_batches(spark, monkeypatch):
     assert {r.obs_id for r in spark.read.parquet(f"{work}/out").collect()} == {1, 2, 4, 5, 7, 8}
 
 
+def test_a_backlog_of_small_files_is_read_in_one_batch_and_few_tasks(spark):
+    # Made-up landed files with one post each.
+    class Started(arrival.LateRows):
+        def onQueryStarted(self, event):
+            runs.append(str(event.runId))
+
+    runs, seen = [], []
+    work = new_work_dir(spark, "test_backlog")
+    files = spark.range(600).selectExpr(
+        "id AS file_id", "'movies/batch.json' AS path", """concat('[{"name": "t3_', id, '"}]') AS body""", "timestamp'2026-01-05' AS written_at"
+    )
+    assert sources_landing.land_files(files, f"{work}/landing") == 600
+    started = Started()
+    spark.streams.addListener(started)
+    batches = arrival.curate_on_arrival(
+        spark, f"{work}/landing", f"{work}/checkpoint", lambda batch, _: seen.append(batch.count()), streams.BYTES_PER_TRIGGER
+    )
+    spark.streams.removeListener(started)
+    assert (batches, seen) == (1, [600])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(runs[0]) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks < 100 for s in stages)
+
+
 # ---------------------------------------------------------------------------
 # Schema discovery, grouping and evolution.
 
